@@ -29,9 +29,25 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small batch input at least one partition per core before the JSON decode.
+
+    Decoding dominates every job, and a small table can arrive as one or two
+    splits. Only inputs with fewer partitions than the cluster has cores are
+    redistributed (round robin); large inputs already have far more splits
+    than cores and are left as scanned, so no raw text is shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of landed lines; only the three line columns are read."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def read_feed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -57,7 +73,7 @@ def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """All text files under ``root`` (subfolders included) as landed lines."""
     raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    return with_file_columns(raw, root)
+    return spread(with_file_columns(raw, root))
 
 
 def report_lines(lines: DataFrame) -> DataFrame:
