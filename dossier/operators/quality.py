@@ -14,6 +14,22 @@ ID_WEIGHTS = [7, 9, 10, 5, 8, 4, 2, 1, 6, 3, 7, 9, 10, 5, 8, 4, 2]
 ID_CHECK_CHARS = ["1", "0", "X", "9", "8", "7", "6", "5", "4", "3", "2"]
 
 
+# Repeated lines of the eight line tables in plain SQL (views named as the tables).
+REPEATED_LINES_SQL = """
+SELECT feed, line, count(*) AS copies, count(DISTINCT file_name) AS files,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, file_name, landed_at, line FROM {t}"
+    for t in ["ja_feed", "tz_feed", "br_feed", "ja_stream_feed", "tz_stream_feed", "br_intent_feed", "br_special_feed", "profile_csv_lines"]
+) + """
+) AS all_lines
+WHERE trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> ''
+GROUP BY feed, line
+HAVING count(*) >= 2
+"""
+
+
 def repeated_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Non-blank line texts occurring at least twice, compared exactly."""
     return (

@@ -65,7 +65,8 @@ def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
     """Turn a text-source DataFrame into landed lines using its file metadata."""
     return raw.select(
         relative_file_name(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        # Landing time as a wall-clock value, like the line tables store it.
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("line"),
     )
 
@@ -81,6 +82,16 @@ def report_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line"))).withColumn("line", strip_trailing_cr(F.col("line")))
 
 
+# The same selection in plain SQL over the seven tables (views named as the tables).
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+REPORT_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, file_name, landed_at, "
+    f"CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line "
+    f"FROM {t} WHERE trim(line, {_WS}) <> ''"
+    for t in JSON_FEED_TABLES
+)
+
+
 def scan_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank line of the seven JSON feed tables, with its feed and file."""
     parts = [report_lines(read_feed(spark, tables_dir, t)).select(F.lit(t).alias("feed"), *LINE_COLUMNS) for t in JSON_FEED_TABLES]
