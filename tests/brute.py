@@ -342,3 +342,150 @@ def id_problem(s: str):
     if s[17] != ID_C[sum(int(c) * w for c, w in zip(s[:17], ID_W)) % 11]:
         return "check_digit"
     return None
+
+
+# ---------------------------------------------------------------- long-form tables
+
+JA_WINDOWS = ["TJXX_3d", "TJXX_30d", "TJXX_60d", "TJXX_90d", "TJXX_180d", "TJXX"]
+JA_MEASURES = {"reg": ["times", "platforms", "lasttime", "firsttime"], "app": ["times", "platforms", "money", "lasttime", "firsttime"],
+               "loan": ["times", "platforms", "money", "firsttime", "lasttime"], "rej": ["times", "platforms", "firsttime", "lasttime"]}
+
+
+def objects(folder, name):
+    for r in table(folder, name):
+        if blank(r["line"]):
+            continue
+        d = obj(r["line"])
+        if d is not None:
+            yield r, d
+
+
+def ja_window_stats(folder):
+    out = []
+    for r, d in objects(folder, "ja_feed"):
+        rsl = getp(d, "data", "RSL")
+        for pos, e in enumerate(rsl if isinstance(rsl, list) else []):
+            desc = getp(e, "RS", "desc")
+            dd = obj(desc) if isinstance(desc, str) else None
+            if dd is None:
+                continue
+            for w in JA_WINDOWS:
+                st = dd.get(w)
+                if not isinstance(st, dict):
+                    continue
+                for a, ms in JA_MEASURES.items():
+                    for scope, suf in (("all", ""), ("bank", "_bank"), ("nonbank", "_nonbank")):
+                        vals = [text(st.get(f"{a}{m}{suf}")) if m in ms else None for m in ("times", "platforms", "money", "firsttime", "lasttime")]
+                        out.append((text(d.get("idCard")), pos, text(getp(e, "IFT")), w, a, scope, *vals))
+    return out
+
+
+def br_apply_metrics(folder):
+    out = []
+    for r, d in objects(folder, "br_feed"):
+        a = level(d.get("ApplyLoanStr"))
+        for w, wv in (a or {}).items():
+            for s, sv in (level(wv) or {}).items():
+                for c, cv in (level(sv) or {}).items():
+                    for m, v in (level(cv) or {}).items():
+                        out.append((text(d.get("idCard")), text(d.get("swift_number")), w, s, c, m, text(v)))
+    return out
+
+
+def br_decisions(folder):
+    out = []
+    for r, d in objects(folder, "br_feed"):
+        rs = level(d.get("RiskStrategy")) or {}
+        rsr = level(rs.get("Rule")) or {}
+        rule = level(d.get("Rule")) or {}
+        res = level(rule.get("result")) or {}
+        flag = level(d.get("Flag")) or {}
+        out.append(tuple(text(x) for x in (
+            d.get("idCard"), d.get("swift_number"), d.get("code"), rs.get("product_type"), rs.get("product_name"),
+            rs.get("strategy_id"), rs.get("strategy_version"), rs.get("platform"), rs.get("scene"), rs.get("final_decision"),
+            rsr.get("decision"), rsr.get("weight"), res.get("final_decision"), res.get("final_weight"),
+            flag.get("applyloanstr"), flag.get("riskstrategy"), flag.get("ruleapplyloan"))))
+    return out
+
+
+def br_rule_hits(folder):
+    out = []
+    for r, d in objects(folder, "br_feed"):
+        hits = level((level(d.get("Rule")) or {}).get("hit_rules")) or {}
+        for rid, entry in (level(hits.get("ruleapplyloan")) or {}).items():
+            e = level(entry) or {}
+            out.append((text(d.get("idCard")), text(d.get("swift_number")), rid, text(e.get("name_rule")), text(e.get("weight"))))
+    return out
+
+
+def tz_slice_lookup(folder, specs):
+    out = []
+    for r, reason, d in decoded(folder, "tz"):
+        if reason is None:
+            ci = d["data"]["mb_infos"][0]["credit_info"]
+            for lst, label, field in specs:
+                out.append((text(d.get("idCard")), text(getp(d, "data", "report_info", "report_no")), lst, label, field,
+                            last_match(ci.get(lst), label, field)))
+    return out
+
+
+def phone_links(folder):
+    links = Counter()
+    for feed in ("ja", "tz", "br"):
+        for r, d in objects(folder, TABLES[feed]):
+            if d.get("idCard") is None:
+                continue
+            found = set()
+            if d.get("mobile") is not None:
+                found.add((text(d["mobile"]), "mobile"))
+            if feed == "tz":
+                for key, rel in (("mb_infos", "own"), ("relationPhone_infos", "related")):
+                    items = getp(d, "data", key)
+                    for e in items if isinstance(items, list) else []:
+                        if isinstance(e, dict) and e.get("phone_number") is not None:
+                            found.add((text(e["phone_number"]), rel))
+            for phone, rel in found:
+                links[(text(d["idCard"]), phone, rel)] += 1
+    return [(i, p, rel, n) for (i, p, rel), n in links.items()]
+
+
+def components(links):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, p, _, _ in links:
+        a, b = find(("i", i)), find(("p", p))
+        if a != b:
+            parent[a] = b
+    groups = defaultdict(set)
+    phones = defaultdict(set)
+    for i, p, _, _ in links:
+        groups[find(("i", i))].add(i)
+        phones[find(("i", i))].add(p)
+    out = []
+    for root, ids in groups.items():
+        for i in ids:
+            out.append((i, min(ids), len(ids), len(phones[root])))
+    return out
+
+
+def shared_pairs(links):
+    by_phone = defaultdict(lambda: defaultdict(set))
+    for i, p, rel, _ in links:
+        by_phone[p][i].add(rel)
+    pairs = defaultdict(lambda: [set(), set()])
+    for p, ids in by_phone.items():
+        keys = sorted(ids)
+        for x in range(len(keys)):
+            for y in range(x + 1, len(keys)):
+                a, b = keys[x], keys[y]
+                if a.encode() > b.encode():
+                    a, b = b, a
+                pairs[(a, b)][0].add(p)
+                pairs[(a, b)][1] |= ids[a] | ids[b]
+    return [(a, b, len(ps), tuple(sorted(rels))) for (a, b), (ps, rels) in pairs.items()]
