@@ -489,3 +489,135 @@ def shared_pairs(links):
                 pairs[(a, b)][0].add(p)
                 pairs[(a, b)][1] |= ids[a] | ids[b]
     return [(a, b, len(ps), tuple(sorted(rels))) for (a, b), (ps, rels) in pairs.items()]
+
+
+# ---------------------------------------------------------------- more tables and summaries
+
+REF = ["max_repay_amount_level", "ave_apply_request_amount_level", "max_overdue_amount_level", "ave_overdue_repay_amount_level",
+       "ave_loan_offer_amount_level", "max_overdue_delay_level", "max_overdue_repay_amount_level", "max_loan_offer_amount_level",
+       "ave_overdue_repay_delay_level", "max_apply_request_amount_level", "ave_overdue_amount_level", "ave_repay_amount_level",
+       "ave_overdue_delay_level", "max_overdue_repay_delay_level"]
+
+
+def tz_credit_slices(folder):
+    out = []
+    for r, d in objects(folder, "tz_feed"):
+        if not tz_ints_ok(d.get("data")):
+            continue
+        mbs = getp(d, "data", "mb_infos")
+        for pp, mb in enumerate(mbs if isinstance(mbs, list) else []):
+            ci = mb.get("credit_info") if isinstance(mb, dict) else None
+            if not isinstance(ci, dict):
+                continue
+            for lst, names in (("eveSums", EVE), ("platform_Infos", PLAT), ("refInfos", REF)):
+                items = ci.get(lst)
+                for pos, e in enumerate(items if isinstance(items, list) else []):
+                    e = e if isinstance(e, dict) else {}
+                    for m in names:
+                        out.append((text(d.get("idCard")), text(getp(d, "data", "report_info", "report_no")), pp,
+                                    text(mb.get("phone_number")), lst, pos, text(e.get("slice_name")), m, text(e.get(m))))
+    return out
+
+
+def tz_header(folder):
+    out = []
+    for r, d in objects(folder, "tz_feed"):
+        data = d.get("data") if isinstance(d.get("data"), dict) else {}
+        b = data.get("basic_info") if isinstance(data.get("basic_info"), dict) else {}
+        ri = data.get("report_info") if isinstance(data.get("report_info"), dict) else {}
+        score = lambda v: v if isinstance(v, int) and not isinstance(v, bool) and is_int(v) else None
+        out.append(tuple([text(d.get(c)) for c in ("msg", "realName", "code", "idCard", "mobile")]
+                         + [text(ri.get("time")), text(ri.get("report_no")), text(data.get("version")),
+                            score(data.get("score_l")), score(data.get("score_s"))]
+                         + [text(b.get(c)) for c in ("name", "idcard_location", "idcard", "phone_number_location", "phone_number", "operator_type")]))
+    return out
+
+
+def usable(folder):
+    """(feed, row, doc) for usable lines."""
+    for feed in ("ja", "tz", "br"):
+        for r, reason, d in decoded(folder, feed):
+            if reason is None:
+                yield feed, r, d
+
+
+def quality_daily(folder):
+    g = defaultdict(lambda: [0, 0, set()])
+    for feed in ("ja", "tz", "br"):
+        for r, reason, d in decoded(folder, feed):
+            k = (feed, r["landed_at"].date())
+            g[k][0] += 1
+            if reason is not None:
+                g[k][1] += 1
+            elif d.get("idCard") is not None:
+                g[k][2].add(text(d["idCard"]))
+    return [(f, day, a, b, len(c)) for (f, day), (a, b, c) in g.items()]
+
+
+def per_feed_counts(folder):
+    c = Counter()
+    for feed, r, d in usable(folder):
+        if d.get("idCard") is not None:
+            c[(feed, text(d["idCard"]))] += 1
+    return c
+
+
+def top_applicants(folder, k=10):
+    c = per_feed_counts(folder)
+    out = []
+    for feed in ("ja", "tz", "br"):
+        items = [(i, n) for (f, i), n in c.items() if f == feed]
+        total = sum(n for _, n in items)
+        items.sort(key=lambda x: (-x[1], x[0].encode()))
+        for rank, (i, n) in enumerate(items[:k], start=1):
+            out.append((feed, rank, i, n, n / total))
+    return out
+
+
+def fanout(folder, k=20):
+    c = per_feed_counts(folder)
+    ids = {i for (_, i) in c}
+    rows = []
+    for i in ids:
+        ja, tz, br = c[("ja", i)], c[("tz", i)], c[("br", i)]
+        if ja and tz and br:
+            rows.append((i, ja, tz, br, ja * tz * br))
+    total = sum(r[4] for r in rows)
+    rows.sort(key=lambda x: (-x[4], x[0].encode()))
+    return [(rank, i, a, t, b, p, p / total) for rank, (i, a, t, b, p) in enumerate(rows[:k], start=1)]
+
+
+def window_consistency(folder):
+    out = []
+    for r, d in objects(folder, "ja_feed"):
+        rsl = getp(d, "data", "RSL")
+        for pos, e in enumerate(rsl if isinstance(rsl, list) else []):
+            desc = getp(e, "RS", "desc")
+            dd = obj(desc) if isinstance(desc, str) else None
+            if dd is None:
+                continue
+            for s, l in zip(JA_WINDOWS, JA_WINDOWS[1:]):
+                for a in JA_MEASURES:
+                    for scope, suf in (("all", ""), ("bank", "_bank"), ("nonbank", "_nonbank")):
+                        for m in ("times", "platforms"):
+                            sv, lv = getp(dd, s, f"{a}{m}{suf}"), getp(dd, l, f"{a}{m}{suf}")
+                            if isinstance(sv, str) and isinstance(lv, str) and re.fullmatch("[0-9]+", sv) and re.fullmatch("[0-9]+", lv):
+                                if int(sv) > int(lv):
+                                    out.append((text(d.get("idCard")), pos, m, a, scope, s, l, int(sv), int(lv)))
+    return out
+
+
+def lateness(folder):
+    c = Counter()
+    for r, d in objects(folder, "tz_feed"):
+        t = getp(d, "data", "report_info", "time")
+        lag = None
+        if isinstance(t, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+            import datetime as _dt
+            try:
+                day = _dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").date()
+                lag = (r["landed_at"].date() - day).days
+            except ValueError:
+                lag = None
+        c[lag] += 1
+    return list(c.items())
