@@ -95,7 +95,7 @@ def tz_checks(data: Column, state: Column) -> Column:
     )
 
 
-def tz_reports(lines: DataFrame, envelope_ddl: str = S.TZ_ENVELOPE) -> DataFrame:
+def tz_reports(lines: DataFrame, envelope_ddl: str = S.TZ_CHECKED) -> DataFrame:
     """TZ lines with ``doc``, ``ci`` (first phone's credit_info) and ``reason``.
 
     The schema declares every integer field, so a non-integer anywhere makes

@@ -96,7 +96,7 @@ def tz_report_header(tz_lines: DataFrame) -> DataFrame:
 
 def _well_typed_tz(tz_lines: DataFrame) -> DataFrame:
     """TZ reports that are one JSON object with every declared integer an integer or null."""
-    return tz_reports(tz_lines).where(F.col("state") == "ok")
+    return tz_reports(tz_lines, S.TZ_ENVELOPE).where(F.col("state") == "ok")
 
 
 def _slice_rows(lst: str, metrics: list[str]):

@@ -114,6 +114,20 @@ TZ_DATA = struct(TZ_DATA_FIELDS)
 TZ_ENVELOPE = ddl(strings(["msg", "realName", "code"]) + [f"`data`: {TZ_DATA}"] + strings(["idCard", "mobile", "token"]))
 TZ_PAYLOAD = ddl(TZ_DATA_FIELDS)
 
+# What validation and the profile read: every declared integer (so a
+# mistyped one is caught), the slice labels, the profile's level, the report
+# number and the identity. Text fields nobody reads are skipped, not built.
+_CHECKED_CREDIT = struct([
+    f"`refInfos`: ARRAY<{struct(['`slice_name`: STRING', '`ave_repay_amount_level`: STRING'])}>",
+    f"`platform_Infos`: ARRAY<{PLATFORM_INFO}>", f"`eveSums`: ARRAY<{EVE_SUM}>",
+    f"`sections`: ARRAY<{struct(ints(SECTION_COUNTERS))}>",
+])
+TZ_CHECKED_DATA_FIELDS = [
+    f"`mb_infos`: ARRAY<{struct([f'`credit_info`: {_CHECKED_CREDIT}'])}>", f"`report_info`: {struct(strings(['report_no']))}",
+    "`score_l`: INT", "`score_s`: INT", f"`basic_info`: {struct(strings(['idcard']))}",
+]
+TZ_CHECKED = ddl(strings(["realName", "idCard", "mobile"]) + [f"`data`: {struct(TZ_CHECKED_DATA_FIELDS)}"])
+
 # ---------------------------------------------------------------- BR
 # Nested dialect: every capitalised level may be an object or JSON text, so
 # the envelope reads them as text and each level is parsed on its own.
