@@ -621,3 +621,52 @@ def lateness(folder):
                 lag = None
         c[lag] += 1
     return list(c.items())
+
+
+def _dec(v):
+    return int(v) if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v) and -2 ** 63 <= int(v) < 2 ** 63 else None
+
+
+def latest_docs(folder):
+    best = {}
+    for feed, r, d in usable(folder):
+        if d.get("idCard") is None:
+            continue
+        key = (feed, text(d["idCard"]))
+        cand = (r["landed_at"], r["line"].encode("utf-8"), r["file_name"].encode("utf-8"))
+        if key not in best or cand > best[key][0]:
+            best[key] = (cand, d)
+    return best
+
+
+def score_vs_decision(folder):
+    best = latest_docs(folder)
+    c = Counter()
+    for (feed, i), (_, t) in best.items():
+        if feed != "tz" or ("br", i) not in best:
+            continue
+        score = t["data"].get("score_l")
+        band = None if score is None else (score // 50) * 50
+        label = (level(best[("br", i)][1].get("RiskStrategy")) or {}).get("final_decision")
+        c[(band, text(label))] += 1
+    return [(b, d, n) for (b, d), n in c.items()]
+
+
+def feature_matrix(folder):
+    best = latest_docs(folder)
+    out = []
+    for (feed, i), (_, d) in best.items():
+        if feed != "ja" or ("tz", i) not in best or ("br", i) not in best:
+            continue
+        desc = obj(d["data"]["RSL"][0]["RS"]["desc"])
+        t = best[("tz", i)][1]
+        b = best[("br", i)][1]
+        ci = t["data"]["mb_infos"][0]["credit_info"]
+        vals, _ = br_values(b)
+        label = (level(b.get("RiskStrategy")) or {}).get("final_decision")
+        out.append((i, *[_dec(getp(desc, "TJXX_90d", f"{a}times")) for a in ("reg", "app", "loan", "rej")],
+                    t["data"].get("score_l"), t["data"].get("score_s"),
+                    _dec(last_match(ci.get("eveSums"), "m1", "loan_offer_sum")),
+                    _dec(last_match(ci.get("platform_Infos"), "m6", "verif_count")),
+                    *[_dec(v) for v in vals], text(label)))
+    return out

@@ -39,3 +39,11 @@ def test_ja_window_consistency(spark, folder):
 
 def test_tz_report_lateness(spark, folder):
     assert_same_bag(batch_jobs.tz_report_lateness(spark, folder).collect(), brute.lateness(folder))
+
+
+def test_feature_matrix(spark, folder):
+    assert_same_bag(batch_jobs.applicant_feature_matrix(spark, folder).collect(), brute.feature_matrix(folder))
+
+
+def test_score_vs_decision(spark, folder):
+    assert_same_bag(batch_jobs.tz_score_vs_decision(spark, folder).collect(), brute.score_vs_decision(folder))
