@@ -98,3 +98,11 @@ def test_valid_lines_pass(spark):
     ok = ['  {"idCard":"1","ApplyLoanStr":"{}"}\r', '{"idCard":"1","ApplyLoanStr":null,"idCard":"2"}']
     rows = feat.br_features(br_reports(lines(spark, ok))).collect()
     assert sorted(r.idCard for r in rows) == ["1", "2"]
+
+
+def test_profile_through_sql_views(spark):
+    from dossier.operators.profile import profile_over_views
+
+    ja, tz, br = ja_reports(lines(spark, JA)), tz_reports(lines(spark, TZ)), br_reports(lines(spark, BR))
+    out = profile_over_views(spark, feat.ja_features(ja), feat.tz_features(tz), feat.br_features(br))
+    assert_same_bag(out.collect(), EXPECTED)
