@@ -73,7 +73,7 @@ def with_file_columns(raw: DataFrame, root: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """All text files under ``root`` (subfolders included) as landed lines."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(root)
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
     return spread(with_file_columns(raw, root))
 
 
