@@ -1,12 +1,8 @@
 """Applicant-phone links, shared-phone pairs and phone rings.
 
 The link table is a bipartite graph between identity numbers and phones.
-Rings are its connected components, found by iterated min-label
-propagation: each round every phone takes the smallest label of its
-applicants and every applicant the smallest label of its phones, until no
-label changes. Each round is two partially aggregated group-bys and two
-joins; the labels are checkpointed every round so lineage stays short and a
-lost executor only repeats one round.
+Rings are its connected components. Every round is checkpointed, so lineage
+stays short and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
@@ -14,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dossier.session import checkpointed
+
 LINK_DDL = "idCard STRING, phone STRING, relation STRING"
 
 
@@ -47,30 +45,47 @@ def shared_phone_pairs(links: DataFrame) -> DataFrame:
     )
 
 
-def ring_components(links: DataFrame, checkpoint: bool = True, max_rounds: int = 10000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node reachable from each node: node, component.
+
+    edges: two columns of one orderable type, an edge each; nulls are ignored.
+    Large-star and small-star steps (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", SOCC 2014) alternate until every node points at its
+    component's smallest node, which takes a logarithmic number of rounds even
+    on long chains. A step joins each edge with its node's minimum, so no
+    node's neighbours are ever gathered in one row.
+    """
+    first, second = edges.columns
+    edges = edges.select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v"))
+    edges = checkpointed(edges.where(F.col("u") != F.col("v")).distinct())
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct())
+        before = state
+        both = edges.union(edges.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(lowest, "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where(F.col("u") != F.col("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
+        edges = checkpointed(small.union(lowest).where(F.col("u") != F.col("v")).distinct())
+
+
+def ring_components(links: DataFrame) -> DataFrame:
     """Connected components of the idCard-phone graph, labelled by the smallest idCard.
 
     Returns idCard, component, ring_size (idCards in the component) and
     ring_phones (distinct phones in it).
     """
-    edges = links.select("idCard", "phone").distinct()
-    if checkpoint:
-        edges = edges.checkpoint(eager=True)
-    labels = edges.select("idCard").distinct().withColumn("label", F.col("idCard"))
-    for _ in range(max_rounds):
-        phone_label = edges.join(labels, "idCard").groupBy("phone").agg(F.min("label").alias("plabel"))
-        proposed = edges.join(phone_label, "phone").groupBy("idCard").agg(F.min("plabel").alias("new_label"))
-        updated = labels.join(proposed, "idCard", "left").select(
-            "idCard", "label", F.least("label", F.coalesce("new_label", "label")).alias("next"))
-        if checkpoint:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("next") != F.col("label")).limit(1).count()
-        labels = updated.select("idCard", F.col("next").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
-    phones = edges.join(labels, "idCard").groupBy("label").agg(F.count_distinct("phone").alias("ring_phones"))
-    return labels.join(sizes, "label").join(phones, "label").select(
-        "idCard", F.col("label").alias("component"), "ring_size", "ring_phones")
+    edges = links.select(F.concat(F.lit("0"), "idCard"), F.concat(F.lit("1"), "phone")).toDF("a", "b")
+    nodes = checkpointed(connected_components(edges))  # identity numbers sort before phones
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("node").startswith("0")).alias("ring_size"),
+        F.count_if(F.col("node").startswith("1")).alias("ring_phones"))
+    return nodes.where(F.col("node").startswith("0")).join(sizes, "component").select(
+        F.substring("node", 2, 1 << 30).alias("idCard"), F.substring("component", 2, 1 << 30).alias("component"),
+        "ring_size", "ring_phones")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce tiny shuffle partitions, split skewed join
@@ -47,16 +47,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only
-    when nothing is configured (a local run or a test) a private temporary
-    folder is created and registered.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, and it
+    must be set: a folder of the driver's own machine is out of the executors'
+    reach. Only a ``local`` master gets a temporary folder when none is set.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="dossier-ckpt-")
-        sc.setCheckpointDir(configured)
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
@@ -64,3 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame's rows, computed once and kept in the shared checkpoint directory."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
