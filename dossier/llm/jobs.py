@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.llm import mixing, packing, secrets, similarity
+from dossier.llm import language_model, mixing, neighbours, packing, repeats, secrets, similarity, toxicity
 from dossier.session import checkpointed
 
 
@@ -27,8 +27,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's slot in a mix that gives every source the same share."""
-    return mixing.mix_sources(table(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_place")
+    sizes = table(spark, tables_dir, "documents").select("doc_id", "source", F.char_length("text").alias("size"))
+    return mixing.mix_sources(sizes, size=F.col("size")).drop("size")
 
 
 def _listed(spans: Column) -> Column:
@@ -50,3 +50,33 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, by five-word shingles and a similarity of 0.8."""
     return similarity.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document and a digest of what is left without repeated passages of 35 words."""
+    return repeats.without_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of nine tenths of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model, words = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every twentieth vector."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("is_toxic").cast("int").alias("predicted"))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.session import checkpointed
+
 #: Characters of text in a block.
 BLOCK_CHARS = 200_000
 #: Documents whose running length is taken in one window partition.
@@ -52,44 +54,45 @@ def schedule(sources: DataFrame) -> DataFrame:
         "s.source", "s.share", "period", "turn", "slot_in_period")
 
 
-def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, block_chars: int = BLOCK_CHARS, size: Column | None = None) -> DataFrame:
     """Give every document (doc_id, source, text, ...) its slot in the mix.
 
     shares: whole numbers by source; a source not named has one share, and null
-    is a source of its own. Returns all rows and columns and adds mix_block (the
-    block's number within its source), mix_release, mix_deadline, mix_slot and
-    mix_place; ordering by mix_slot and mix_place gives the mixed corpus. A
-    source's documents come in random but fixed order. A document longer than a
-    block uses up several blocks. When a source runs out its slots stay empty and
-    the others keep their proportions; no row is dropped or repeated. Empty texts
-    count as one character. Columns of the input that have these names are replaced.
+    is a source of its own. size: a document's size where it isn't the length of
+    its text. Returns all rows and columns and adds mix_block (the block's number
+    within its source), mix_release, mix_deadline, mix_slot and mix_place;
+    ordering by mix_slot and mix_place gives the mixed corpus. A source's documents
+    come in random but fixed order. A document longer than a block uses up several
+    blocks. When a source runs out its slots stay empty and the others keep their
+    proportions; no row is dropped or repeated. Empty texts count as one character.
+    Columns of the input that have these names are replaced.
     """
     docs = docs.drop("mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_place")
-    named = F.create_map(*[F.lit(x) for item in shares.items() for x in item]) if shares else None
-    share = F.coalesce(F.try_element_at(named, F.col("source")), F.lit(1)) if shares else F.lit(1)
-    period = schedule(docs.select("source").distinct().withColumn("share", share.cast("long")))
-
-    size = F.greatest(F.coalesce(F.char_length("text"), F.lit(0)), F.lit(1)).cast("long")
+    size = F.greatest(F.coalesce(F.char_length("text") if size is None else size, F.lit(0)), F.lit(1)).cast("long")
+    share = F.lit(1)
+    if shares:
+        share = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for item in shares.items() for x in item]), F.col("source")), share)
     groups = docs.count() // SUMMED_TOGETHER + 1
     draw = F.xxhash64("doc_id", F.lit("mix"))
-    sized = docs.select("*", size.alias("_size"), draw.alias("_draw"), F.pmod(draw, F.lit(groups)).alias("_part"))
-    totals = docs.select("source", size.alias("size"), F.pmod(draw, F.lit(groups)).alias("_part")).groupBy("source", "_part").agg(F.sum("size").alias("size"))
-    earlier = totals.select(
-        F.col("source").alias("_source"), F.col("_part").alias("_of"),
-        (F.sum("size").over(Window.partitionBy("source").orderBy("_part")) - F.col("size")).alias("_before"))
-    running = F.sum("_size").over(Window.partitionBy("source", "_part").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    placed = sized.withColumn("mix_place", F.coalesce(running, F.lit(0))).join(
-        earlier, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of")))
-    start = F.col("mix_place") + F.col("_before")
-    placed = placed.withColumn("mix_place", start).withColumn("mix_block", F.floor(start / block_chars))
+    own = [F.col("source"), size.alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(groups)).alias("part"), F.col("doc_id")]
 
-    period = F.broadcast(period.select(F.col("source").alias("_by"), "share", "period", "turn", "slot_in_period"))  # MAX_SLOTS rows at most
-    shares_of = F.broadcast(period.where("turn = 0").select(F.col("_by").alias("_s"), F.col("share").alias("_share")))
-    timed = placed.join(shares_of, F.col("source").eqNullSafe(F.col("_s"))).join(
-        period, F.col("source").eqNullSafe(F.col("_by")) & (F.col("turn") == F.col("mix_block") % F.col("_share")))
-    k, cycle = F.col("mix_block"), F.expr("mix_block div _share")
+    # MAX_SLOTS bounds both broadcasts.
+    period = checkpointed(schedule(docs.select("source").distinct().withColumn("share", share.cast("long"))))
+    slots = F.broadcast(period.select(F.col("source").alias("slot_source"), "turn", "slot_in_period"))
+    per_source = F.broadcast(period.where("turn = 0").select(F.col("source").alias("its_source"), "share", "period"))
+
+    totals = docs.select(*own).groupBy("source", "part").agg(F.sum("size").alias("total"))
+    earlier = totals.select(
+        F.col("source").alias("sum_source"), F.col("part").alias("sum_part"),
+        (F.sum("total").over(Window.partitionBy("source").orderBy("part")) - F.col("total")).alias("before"))
+    running = F.sum("size").over(Window.partitionBy("source", "part").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *own).withColumn("running", F.coalesce(running, F.lit(0)))
+    placed = placed.join(earlier, F.col("source").eqNullSafe(F.col("sum_source")) & (F.col("part") == F.col("sum_part")))
+    placed = placed.withColumn("place", F.col("running") + F.col("before")).withColumn("block", F.floor(F.col("place") / block_chars))
+    timed = placed.join(per_source, F.col("source").eqNullSafe(F.col("its_source"))).join(
+        slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("turn") == F.col("block") % F.col("share")))
     return timed.select(
-        *[F.col(f"`{c}`") for c in docs.columns], k.alias("mix_block"),
-        F.expr("(mix_block * period) div _share").alias("mix_release"),
-        F.expr("((mix_block + 1) * period + _share - 1) div _share").alias("mix_deadline"),
-        (cycle * F.col("period") + F.col("slot_in_period")).alias("mix_slot"), "mix_place")
+        "doc.*", F.col("block").alias("mix_block"),
+        F.expr("(block * period) div share").alias("mix_release"),
+        F.expr("((block + 1) * period + share - 1) div share").alias("mix_deadline"),
+        F.expr("(block div share) * period + slot_in_period").alias("mix_slot"), F.col("place").alias("mix_place"))
