@@ -2,8 +2,8 @@
 
 A line is usable only when it is one JSON object. ``from_json`` with a
 corrupt-record field flags truncated text, scalars, arrays, a leading
-byte-order mark and type mismatches against the schema; text after a
-complete object is caught by requiring the trimmed line to end with ``}``.
+byte-order mark and type mismatches against the schema; a second object or
+other text after the first is caught by ``is_one_value``.
 Each helper returns a Column, so it works unchanged on streaming input.
 """
 
@@ -38,13 +38,14 @@ def parse(text: Column, fields_ddl: str) -> Column:
     return F.from_json(text, f"STRUCT<{fields_ddl}, `{CORRUPT}`: STRING>", JSON_OPTIONS)
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else, as the only element of an array would be."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parsed_ok(text: Column, parsed: Column) -> Column:
     """True when ``parsed = parse(text, ...)`` decoded one well-typed object."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & trimmed(text).endswith("}")
-    )
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text)
 
 
 def is_json_object(text: Column) -> Column:
@@ -70,7 +71,7 @@ def level(text: Column, keys: list[str]) -> Column:
 
 def bad_level(text: Column, parsed_level: Column) -> Column:
     """True when a present, non-null level is neither an object nor text holding one."""
-    return text.isNotNull() & (parsed_level.isNull() | parsed_level[CORRUPT].isNotNull())
+    return text.isNotNull() & (parsed_level.isNull() | parsed_level[CORRUPT].isNotNull() | ~is_one_value(text))
 
 
 def last_match(arr: Column, label: str, label_field: str = "slice_name") -> Column:

@@ -25,8 +25,11 @@ def _empty_if_null(arr: Column) -> Column:
 
 
 def text_map(text: Column) -> Column:
-    """An object (or JSON text of one) as a map of key -> value text; null otherwise. Last duplicate wins."""
-    return F.from_json(text, TEXT_MAP)
+    """An object (or JSON text of one) as a map of key -> value text; null otherwise. A repeated key keeps its last value."""
+    decoded = F.from_json(text, TEXT_MAP)
+    keys = F.array_distinct(F.map_keys(decoded))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(decoded), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) < F.size(F.map_keys(decoded)), F.map_from_arrays(keys, last)).otherwise(decoded)
 
 
 # ---------------------------------------------------------------- JA

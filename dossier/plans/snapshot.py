@@ -25,7 +25,7 @@ from dossier.operators.reports import br_reports, ja_reports, tz_reports
 STATE_COLUMNS = ["feed", "idCard", "landed_at", "line", "file_name", "f_ja", "f_tz", "f_br"]
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +34,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -54,7 +54,9 @@ def upsert_snapshot(spark: SparkSession, folder: str, lines: dict[str, DataFrame
         fresh = fresh.unionByName(spark.read.parquet(f"{folder}/state/v={versions[-1]}").select(*STATE_COLUMNS))
     merged = fresh.groupBy("feed", "idCard").agg(F.max(F.struct(*STATE_COLUMNS[2:])).alias("c"))
     state = merged.select("feed", "idCard", *[F.col(f"c.{c}").alias(c) for c in STATE_COLUMNS[2:]])
-    version = (versions[-1] + 1) if versions else 1
+    # What a failed run left half-written is never read; its number is not used again.
+    taken = _versions(spark, f"{folder}/state", complete=False) + _versions(spark, f"{folder}/table", complete=False)
+    version = max(taken, default=0) + 1
     state.write.parquet(f"{folder}/state/v={version}")
     state = spark.read.parquet(f"{folder}/state/v={version}")
     A.snapshot_rows(state).write.parquet(f"{folder}/table/v={version}")

@@ -64,6 +64,12 @@ def read_profile_csv_default(spark: SparkSession, folder: str) -> DataFrame:
     return parse_profile_lines(read_text_lines(spark, folder), options={})
 
 
+def read_stripped_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's rows with edge spaces stripped from every value and empty ones null."""
+    rows = read_profile_csv_default(spark, folder)
+    return rows.select(*[F.nullif(F.trim(c), F.lit("")).alias(c) for c in rows.columns])
+
+
 def append_csv(df: DataFrame, folder: str, options: dict | None = None) -> None:
     """Append rows as headerless CSV files; existing files are never rewritten."""
     df.write.mode("append").options(**(options or {})).csv(folder)
@@ -117,6 +123,6 @@ def read_lossless(spark: SparkSession, folder: str, ddl: str = PROFILE_DDL) -> D
 
 
 __all__ = [
-    "PROFILE_COLUMNS", "parse_profile_lines", "scan_profile_csv", "read_profile_csv_default", "append_csv",
+    "PROFILE_COLUMNS", "parse_profile_lines", "scan_profile_csv", "read_profile_csv_default", "read_stripped_profile", "append_csv",
     "export_csv", "write_lossless", "read_lossless", "count_files",
 ]
