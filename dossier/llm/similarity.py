@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.llm.joins import by_ids
 from dossier.llm.words import hash_words, shingle_sets
 from dossier.operators.links import connected_components
 from dossier.session import checkpointed
@@ -35,6 +36,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 16
 #: Bits of the bitmap that bounds the difference of two sets.
 BITMAP = 1024
+#: Documents compared with one copy of their central document.
+TOGETHER = 1_000
 MEETINGS = "key LONG, doc LONG, size INT, place INT"
 
 
@@ -88,16 +91,45 @@ def rare_ngrams(docs: DataFrame, words: int = WORDS, threshold: int = THRESHOLD)
 
 
 def meetings(entries: DataFrame) -> DataFrame:
-    """Entries whose key other documents share, each with the key's most central document.
+    """Entries whose key other documents share, each with the key's most central document and its entry.
 
     The entries at place 0 stay too: there is one for each document with words.
     """
     central_first = Window.partitionBy("key").orderBy("place", "size", "doc")
     rows = entries.withColumns({
-        "centre": F.first("doc").over(central_first), "alone": F.lead("doc").over(central_first).isNull() & (F.row_number().over(central_first) == 1)})
+        "centre": F.first(F.struct("doc", "size", "place")).over(central_first), "alone": F.lead("doc").over(central_first).isNull() & (F.row_number().over(central_first) == 1)})
     return checkpointed(rows.where(~F.col("alone") | (F.col("place") == 0)))
 
 
+def linked_to_centre(docs: DataFrame, centres: DataFrame, words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
+    """Links (a, b) between documents and the central document of each (doc, centre).
+
+    The texts travel to their centre, which goes first and is compared with one
+    after the other. A centre with many documents has a copy in several places.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = np.zeros(0, np.uint64)
+        for batch in batches:
+            grams, starts = shingle_sets(hash_words(batch["text"]), words)
+            linked = np.zeros(len(batch), bool)
+            for i, follows in enumerate(batch["follows"].to_pylist()):
+                own = grams[starts[i] : starts[i + 1]]
+                if follows:
+                    common = len(np.intersect1d(own, centre, assume_unique=True))
+                    linked[i] = 100 * common >= threshold * (len(own) + len(centre) - common)
+                else:
+                    centre = own
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["centre"]], ["a", "b"]).filter(pa.array(linked))
+
+    places = centres.groupBy("centre").agg((F.floor(F.count(F.lit(1)) / TOGETHER) + 1).alias("places"))
+    first = places.select(F.col("centre").alias("doc"), "centre", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.lit(False).alias("follows"))
+    others = centres.join(places, "centre").select("doc", "centre", F.pmod(F.xxhash64("doc"), F.col("places")).alias("place"), F.lit(True).alias("follows"))
+    moves = checkpointed(first.union(others))
+    rows = by_ids(docs, moves.select("doc")).join(moves, "doc").repartition("centre", "place").sortWithinPartitions("centre", "place", "follows")
+    return rows.select("doc", "centre", "follows", "text").mapInArrow(compare, "a LONG, b LONG")
+
+
 def ngram_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
     """The sets of the wanted documents (doc): doc, size, bitmap (parity of the n-grams per bit) and grams."""
 
@@ -111,8 +143,7 @@ def ngram_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFr
                 pa.ListArray.from_arrays(pa.array(np.arange(len(starts), dtype=np.int32) * (BITMAP // 64)), pa.array(np.packbits(odd.astype(bool)).view(np.int64))),
                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(grams.view(np.int64)))], ["doc", "size", "bitmap", "grams"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string")).join(wanted, "doc", "left_semi")
-    return checkpointed(texts.mapInArrow(sets, "doc LONG, size INT, bitmap ARRAY<LONG>, grams ARRAY<LONG>"))
+    return checkpointed(by_ids(docs, wanted).mapInArrow(sets, "doc LONG, size INT, bitmap ARRAY<LONG>, grams ARRAY<LONG>"))
 
 
 def _enough(common: Column, sizes: Column, threshold: int) -> Column:
@@ -132,6 +163,13 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> D
         _enough(common, sizes, threshold)).select("a", "b")
 
 
+def _possible(size_a: Column, place_a: Column, size_b: Column, place_b: Column, threshold: int) -> Column:
+    """Whether two sets may be linked, judged by their sizes and the places of an n-gram that they share."""
+    sizes = size_a + size_b
+    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
+    return _enough(most, sizes, threshold) & _enough(F.least(size_a, size_b), sizes, threshold)
+
+
 def _across(met: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
     """Pairs that share a key but no component and may still be linked."""
     rows = met.join(labels, met["doc"] == labels["node"], "left").select(
@@ -143,24 +181,26 @@ def _across(met: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
     b = rows.select("key", "main", *[F.col(c).alias(f"{c}_b") for c in ("doc", "size", "place", "component")])
     sizes = F.col("size_a") + F.col("size_b")
     rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    possible = _enough(F.least("place_a", "place_b") + rest, sizes, threshold) & _enough(F.least("size_a", "size_b"), sizes, threshold)
+    # Before the first n-gram that two sets share nothing is common, so what follows it must suffice; places
+    # only grow after it, so a linked pair passes there and other pairs pass nowhere.
+    possible = _enough(rest, sizes, threshold) & _enough(F.least("size_a", "size_b"), sizes, threshold)
     pairs = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") != F.col("component_b"))
                    & ((F.col("component_b") == F.col("main")) | (F.col("doc_a") < F.col("doc_b"))) & possible)
-    # The smallest places over all shared keys are those of the first shared n-gram: nothing before it is common.
-    first = F.max(rest).alias("rest")
-    return pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), sizes.alias("sizes")).agg(first).where(
-        _enough(F.col("rest"), F.col("sizes"), threshold)).select("a", "b")
+    return pairs.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
 
 
 def components(docs: DataFrame, met: DataFrame, words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """Components of all links between documents that meet: node, component. Documents without links are left out."""
     met = met.where("not alone")
-    sets = ngram_sets(docs, met.select("doc").distinct(), words)
-    to_centre = met.where("doc != centre").groupBy("doc", "centre").count().groupBy("doc").agg(
-        F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
-    links = checkpointed(verified(to_centre.select(F.col("doc").alias("a"), F.col("centre").alias("b")), sets, threshold))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string"))
+    possible = _possible(F.col("size"), F.col("place"), F.col("centre.size"), F.col("centre.place"), threshold)
+    to_centre = checkpointed(met.where((F.col("doc") != F.col("centre.doc")) & possible).groupBy("doc", F.col("centre.doc").alias("centre")).count().groupBy("doc").agg(
+        F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre")))
+    links = checkpointed(linked_to_centre(texts, to_centre, words, threshold))
     labels = checkpointed(connected_components(links))
-    more = checkpointed(verified(_across(met, labels, threshold), sets, threshold))
+    pairs = checkpointed(_across(met, labels, threshold))
+    sets = ngram_sets(texts, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")), words)
+    more = checkpointed(verified(pairs, sets, threshold))
     return checkpointed(connected_components(links.union(more)))
 
 
