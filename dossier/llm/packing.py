@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from dossier.session import checkpointed
 
 PIECES = "doc_id LONG, piece INT, start LONG, length LONG, ids_crc32 LONG"
-#: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose tokens a worker remembers; those not met again while as many new ones come are forgotten.
+REMEMBERED_WORDS = 400_000
 #: Pieces ranked together in one window partition.
 RANKED_TOGETHER = 20_000
 
@@ -39,12 +39,18 @@ class WordTokens:
 
         self.encode = Tokenizer.from_file(tokenizer).encode_batch
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(set(words))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.earlier = {}, self.known
+        new = []
+        for word in set(words).difference(self.known):
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+            else:
+                new.append(word)
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, tokens in zip(part, self.encode([w.decode() for w in part], add_special_tokens=False), strict=True):
