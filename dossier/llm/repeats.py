@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dossier.llm.joins import by_ids
 from dossier.llm.words import Words, hash_words, ngrams
 from dossier.session import checkpointed
 
@@ -73,25 +74,25 @@ def _packed(window: int):
                     if run["crowded"]:
                         for at in range(first, first + n):
                             packed = b" ".join(words[at : at + window])
-                            rows.append((int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True), doc_id, at, packed))
+                            rows.append((int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True), doc_id, at, packed, True))
                     else:
-                        rows.append((run["key"], doc_id, first, b" ".join(words[first : first + n + window - 1])))
+                        rows.append((run["key"], doc_id, first, b" ".join(words[first : first + n + window - 1]), False))
                 if len(rows) > 20_000:
                     yield _table(rows)
                     rows = []
             yield _table(rows)
 
     def _table(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [()] * 4
+        columns = list(zip(*rows, strict=True)) or [()] * 5
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-            ["key", "doc_id", "first", "packed"])
+            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()), strict=True)],
+            ["key", "doc_id", "first", "packed", "single"])
 
     return pack
 
 
 def _repeated(window: int):
-    """Sort the windows of each bucket; rows come sorted by key, then packed string."""
+    """Sort the windows of each bucket. Single windows come sorted, and only the last one is held."""
 
     def repeats(windows: list[tuple[bytes, int, int]]) -> Iterator[tuple[int, int, int]]:
         windows.sort()
@@ -109,9 +110,16 @@ def _repeated(window: int):
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "begin", "end"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, out = None, [], []
+        current, held, out, last = None, [], [], (b"", 0, 0)
         for batch in batches:
-            for key, doc_id, first, packed in zip(*(batch[x].to_pylist() for x in ("key", "doc_id", "first", "packed")), strict=True):
+            for key, doc_id, first, packed, single in zip(*(batch[x].to_pylist() for x in ("key", "doc_id", "first", "packed", "single")), strict=True):
+                if single:
+                    if packed == last[0]:
+                        out += [(doc_id, first, first + window), *([(last[1], last[2], last[2] + window)] if last[1] is not None else [])]
+                        last = (packed, None, None)
+                    else:
+                        last = (packed, doc_id, first)
+                    continue
                 if key != current:
                     out += repeats(held)
                     current, held = key, []
@@ -131,8 +139,10 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW, ngram: int = NGRAM
     shared = runs.groupBy("key").count().where("count > 1").select(F.col("key").alias("shared"), (F.col("count") > CROWDED).alias("crowded"))
     by_doc = runs.join(shared, runs["key"] == shared["shared"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "first", "windows", "crowded")).alias("runs"))
-    packed = texts.join(by_doc, "doc_id").mapInArrow(_packed(window), "key LONG, doc_id LONG, first LONG, packed BINARY")
-    return packed.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated(window), "doc_id LONG, begin LONG, end LONG")
+    by_doc = checkpointed(by_doc)
+    packed = by_ids(texts, by_doc.select("doc_id")).join(by_doc, "doc_id").mapInArrow(
+        _packed(window), "key LONG, doc_id LONG, first LONG, packed BINARY, single BOOLEAN")
+    return packed.repartition("key").sortWithinPartitions("key", F.when(F.col("single"), F.col("packed"))).mapInArrow(_repeated(window), "doc_id LONG, begin LONG, end LONG")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, ngram: int = NGRAM) -> DataFrame:
@@ -149,7 +159,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, ngram: int = NGRAM) -
             n_words, n_removed, kept = [], [], []
             for text, stretches in zip(batch["text"].cast(pa.binary()), batch["stretches"].to_pylist(), strict=True):
                 words, left, at = (text.as_py() or b"").split(), [], 0
-                for s in sorted(stretches or [], key=lambda s: s["begin"]):
+                for s in stretches or []:
                     left += words[at : s["begin"]]
                     at = max(at, s["end"])
                 left += words[at:]
@@ -159,6 +169,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, ngram: int = NGRAM) -
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    stretches = repeated_stretches(docs, window, ngram).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    stretches = checkpointed(repeated_stretches(docs, window, ngram).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("stretches")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.join(stretches, "doc_id", "left").mapInArrow(cut, "doc_id LONG, n_words LONG, n_removed LONG, kept STRING")
+    ids = stretches.select("doc_id")
+    touched = by_ids(texts, ids).join(stretches, "doc_id")
+    others = by_ids(texts, ids, "left_anti").withColumn("stretches", F.lit(None).cast(stretches.schema["stretches"].dataType))
+    return touched.unionByName(others).mapInArrow(cut, "doc_id LONG, n_words LONG, n_removed LONG, kept STRING")
