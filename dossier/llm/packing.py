@@ -10,6 +10,7 @@ however large the corpus, and Spark hands the planned places out to the pieces.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -35,6 +36,7 @@ class WordTokens:
     """
 
     def __init__(self, tokenizer: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only wait
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(tokenizer).encode_batch
