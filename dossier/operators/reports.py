@@ -57,18 +57,28 @@ def object_state(line: Column, doc: Column) -> Column:
 
 # ---------------------------------------------------------------- JA
 
+def desc_objects(line: Column) -> Column:
+    """Per element of data.RSL, its RS.desc if that is an object itself; null if it is text, as it should be.
+
+    Read as text, the two look alike. Only lines that may hold such an object are parsed for it.
+    """
+    doc = parse(line, "`data`: STRUCT<`RSL`: ARRAY<STRUCT<`RS`: STRUCT<`desc`: STRUCT<`_`: STRING>>>>>")
+    return F.when(line.rlike(r'"desc"\s*:\s*\{'), doc["data"]["RSL"]["RS"]["desc"])
+
+
 def ja_reports(lines: DataFrame, desc_ddl: str = JA_DESC_90D, envelope_ddl: str = S.JA_ENVELOPE) -> DataFrame:
     """JA lines with ``doc`` (envelope), ``rsl0`` (first result), ``desc`` (its statistics) and ``reason``.
 
     Reasons: 'malformed', 'ja_no_result' (data, RSL or RSL[0].RS missing, or
-    RSL empty), 'ja_bad_desc' (desc null or not a JSON object, or TJXX_90d missing).
+    RSL empty), 'ja_bad_desc' (desc null or not text of a JSON object, or TJXX_90d missing).
     """
     d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), envelope_ddl))
     d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
     d = d.withColumn("rsl0", F.get(F.col("doc.data.RSL"), 0))
     desc_text = F.col("rsl0.RS.desc")
-    d = decode_once(d, desc_raw=parse(desc_text, desc_ddl))
-    d = d.withColumn("desc", F.when(parsed_ok(desc_text, F.col("desc_raw")), F.col("desc_raw"))).drop("desc_raw")
+    d = decode_once(d, desc_raw=parse(desc_text, desc_ddl), desc_object=F.get(desc_objects(F.col("line")), 0))
+    is_text_of_object = parsed_ok(desc_text, F.col("desc_raw")) & F.col("desc_object").isNull()
+    d = d.withColumn("desc", F.when(is_text_of_object, F.col("desc_raw"))).drop("desc_raw", "desc_object")
     reason = (
         F.when(F.col("state") == "malformed", F.lit("malformed"))
         .when(
@@ -83,13 +93,27 @@ def ja_reports(lines: DataFrame, desc_ddl: str = JA_DESC_90D, envelope_ddl: str
 
 # ---------------------------------------------------------------- TZ
 
-def tz_checks(data: Column, state: Column) -> Column:
+def holds_bad_integer(line: Column, state: Column, enveloped: bool) -> Column:
+    """True when a declared integer holds anything but a JSON integer or null.
+
+    Such a field is null when read as an integer, but not when read as text. Any
+    other field of the wrong type is null both ways. Only mistyped lines are read again.
+    """
+    def integers(kind: str) -> str:
+        return f"`data`: STRUCT<{S.tz_integers(kind)}>" if enveloped else S.tz_integers(kind)
+
+    as_numbers = parse(line, integers("BIGINT")).dropFields(CORRUPT).cast(f"STRUCT<{integers('STRING')}>")
+    as_text = parse(line, integers("STRING")).dropFields(CORRUPT)
+    return F.when(state == "mistyped", ~as_numbers.eqNullSafe(as_text)).otherwise(F.lit(False))
+
+
+def tz_checks(data: Column, state: Column, bad_integer: Column) -> Column:
     """TZ reason for a decoded payload ``data`` (envelope ``data`` or the bare stream payload)."""
     ci = F.get(data["mb_infos"], 0)["credit_info"]
     null_counter = any_null_field(ci["eveSums"], "m1", "loan_offer_sum") | any_null_field(ci["platform_Infos"], "m6", "verif_count")
     return (
         F.when(state == "malformed", F.lit("malformed"))
-        .when(state == "mistyped", F.lit("tz_bad_integer"))
+        .when(bad_integer, F.lit("tz_bad_integer"))
         .when(ci.isNull(), F.lit("tz_no_credit_info"))
         .when(null_counter, F.lit("tz_null_counter"))
     )
@@ -98,16 +122,17 @@ def tz_checks(data: Column, state: Column) -> Column:
 def tz_reports(lines: DataFrame, envelope_ddl: str = S.TZ_CHECKED) -> DataFrame:
     """TZ lines with ``doc``, ``ci`` (first phone's credit_info) and ``reason``.
 
-    The schema declares every integer field, so a non-integer anywhere makes
-    the decode fail: 'tz_bad_integer'. Then 'tz_no_credit_info' (mb_infos
-    empty or its first credit_info null) and 'tz_null_counter' (an 'm1'
-    eveSums element without loan_offer_sum or an 'm6' platform_Infos element
-    without verif_count).
+    The first that applies: 'malformed'; 'tz_bad_integer' (a declared integer
+    holds anything else); 'tz_no_credit_info' (mb_infos empty or its first
+    credit_info null); 'tz_null_counter' (an 'm1' eveSums element without
+    loan_offer_sum or an 'm6' platform_Infos element without verif_count).
+    Any other field of the wrong type counts as null.
     """
     d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), envelope_ddl))
     d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
     d = d.withColumn("ci", F.get(F.col("doc.data.mb_infos"), 0)["credit_info"])
-    return d.withColumn("reason", tz_checks(F.col("doc.data"), F.col("state")))
+    d = decode_once(d, bad_integer=holds_bad_integer(F.col("line"), F.col("state"), enveloped=True))
+    return d.withColumn("reason", tz_checks(F.col("doc.data"), F.col("state"), F.col("bad_integer"))).drop("bad_integer")
 
 
 # ---------------------------------------------------------------- BR

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dossier import schemas as S
 from dossier.functions.json import decode_once, is_json_object, level, parse, parsed_ok, text_fields
-from dossier.operators.reports import object_lines, tz_reports
+from dossier.operators.reports import desc_objects, object_lines, tz_reports
 
 TEXT_MAP = "MAP<STRING, STRING>"
 
@@ -37,7 +37,9 @@ def text_map(text: Column) -> Column:
 def ja_window_stats(ja_lines: DataFrame) -> DataFrame:
     """One row per RSL element, window, activity and lender scope."""
     d = object_lines(ja_lines, S.JA_ENVELOPE)
-    d = d.select(F.col("doc.idCard").alias("idCard"), F.posexplode(F.col("doc.data.RSL")).alias("rsl_pos", "rsl"))
+    d = decode_once(d, desc_objects=desc_objects(F.col("line")))
+    d = d.select(F.col("doc.idCard").alias("idCard"), "desc_objects", F.posexplode(F.col("doc.data.RSL")).alias("rsl_pos", "rsl"))
+    d = d.where(F.get("desc_objects", F.col("rsl_pos")).isNull())
     desc_text = F.col("rsl.RS.desc")
     d = decode_once(d, desc=parse(desc_text, S.JA_DESC))
     # A desc holding an object counts even when one of its windows has the wrong shape.
@@ -99,7 +101,7 @@ def tz_report_header(tz_lines: DataFrame) -> DataFrame:
 
 def _well_typed_tz(tz_lines: DataFrame) -> DataFrame:
     """TZ reports that are one JSON object with every declared integer an integer or null."""
-    return tz_reports(tz_lines, S.TZ_ENVELOPE).where(F.col("state") == "ok")
+    return tz_reports(tz_lines, S.TZ_ENVELOPE).where(~F.coalesce("reason", F.lit("")).isin("malformed", "tz_bad_integer"))
 
 
 def _slice_rows(lst: str, metrics: list[str]):
@@ -134,7 +136,7 @@ def tz_sections(tz_lines: DataFrame) -> DataFrame:
     return d.select(
         "idCard", "report_no", F.col("phone_pos").cast("bigint").alias("phone_pos"), F.col("pos").cast("bigint").alias("pos"),
         F.col("s.section_name").alias("section_name"),
-        *[F.col("s")[c].alias(c) for c in S.SECTION_COUNTERS],
+        *[F.col("s")[c].try_cast("int").alias(c) for c in S.SECTION_COUNTERS],
         *[F.col("s")[c].alias(c) for c in S.SECTION_LEVELS],
     )
 

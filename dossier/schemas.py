@@ -18,7 +18,7 @@ def strings(names: list[str]) -> list[str]:
 
 
 def ints(names: list[str]) -> list[str]:
-    return [f"`{n}`: INT" for n in names]
+    return [f"`{n}`: BIGINT" for n in names]
 
 
 def ddl(fields: list[str]) -> str:
@@ -128,6 +128,13 @@ TZ_CHECKED_DATA_FIELDS = [
 ]
 TZ_CHECKED = ddl(strings(["realName", "idCard", "mobile"]) + [f"`data`: {struct(TZ_CHECKED_DATA_FIELDS)}"])
 
+
+def tz_integers(kind: str) -> str:
+    """Every declared integer of the TZ payload, read as ``kind``."""
+    lists = {"eveSums": EVE_SUM_COUNTERS, "platform_Infos": PLATFORM_COUNTERS, "sections": SECTION_COUNTERS}
+    credit = struct([f"`{name}`: ARRAY<{struct([f'`{c}`: {kind}' for c in counters])}>" for name, counters in lists.items()])
+    return ddl([f"`mb_infos`: ARRAY<{struct([f'`credit_info`: {credit}'])}>", f"`score_l`: {kind}", f"`score_s`: {kind}"])
+
 # ---------------------------------------------------------------- BR
 # Nested dialect: every capitalised level may be an object or JSON text, so
 # the envelope reads them as text and each level is parsed on its own.

@@ -1,11 +1,15 @@
 """Rules for odd lines, the profile join's hot key, CSV appends and half-written snapshots. All records are made up."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from dossier.functions.json import is_json_object
+from dossier.operators.cleaning import clean_tz_features, clean_tz_identity
 from dossier.operators.profile import join_profile, profile_over_views
-from dossier.operators.tables import text_map
+from dossier.operators.reports import ja_reports, tz_reports
+from dossier.operators.tables import ja_window_stats, text_map, tz_credit_slices, tz_sections
 from dossier.plans import snapshot
 from dossier.plans.profile_jobs import run_profile
 from dossier.sources.csv import read_stripped_profile
@@ -61,3 +65,41 @@ def test_snapshot_goes_on_after_a_half_written_version(spark, sf001, tmp_path):
     (tmp_path / "state" / "v=1" / "part-0.parquet").write_text("half")
     assert snapshot.upsert_snapshot(spark, str(tmp_path), lines).count() > 0
     assert snapshot._versions(spark, f"{tmp_path}/state") == [2]
+
+
+def feed(spark, docs):
+    rows = [(str(i), json.dumps(doc)) for i, doc in enumerate(docs)]
+    return spark.createDataFrame(rows, "file_name STRING, line STRING").withColumn("landed_at", F.current_timestamp())
+
+
+def reasons(reports):
+    return {int(r["file_name"]): r["reason"] for r in reports.collect()}
+
+
+def test_statistics_count_only_as_text(spark):
+    stats = {"TJXX_90d": {"regfirsttime": "d"}}
+    element = lambda desc: {"RS": {"desc": desc}}
+    lines = feed(spark, [{"idCard": str(i), "data": {"RSL": rsl}} for i, rsl in enumerate([
+        [element(json.dumps(stats))], [element(stats)], [element(json.dumps(stats)), element(stats)], [element(stats), element(json.dumps(stats))]])])
+    assert reasons(ja_reports(lines)) == {0: None, 1: "ja_bad_desc", 2: None, 3: "ja_bad_desc"}
+    positions = ja_window_stats(lines).select("idCard", "rsl_pos").distinct().collect()
+    assert {tuple(r) for r in positions} == {("0", 0), ("2", 0), ("3", 1)}
+
+
+def payload(loan_offer_sum=5, **changes):
+    credit = {"eveSums": [{"slice_name": "m1", "loan_offer_sum": loan_offer_sum}], "sections": [{"section_name": "s", "verif_count": 2}]}
+    return {"basic_info": {"idcard": "1"}, "score_l": 600, "mb_infos": [{"credit_info": credit}]} | changes
+
+
+def test_only_declared_integers_make_a_bad_integer(spark):
+    docs = [payload(), payload("5"), payload(5.5), payload(3_000_000_000), payload(score_l="600"), payload(basic_info="text"),
+            payload(report_info="text"), payload(relationPhone_infos="text"), payload(score_l=None), payload(mb_infos="text")]
+    bad = dict.fromkeys((1, 2, 4), "bad_integer")
+    enveloped = feed(spark, [{"idCard": "1", "data": d} for d in docs])
+    in_batch = {i: None for i in range(10)} | {i: f"tz_{r}" for i, r in bad.items()} | {9: "tz_no_credit_info"}
+    assert reasons(tz_reports(enveloped)) == in_batch
+    assert reasons(clean_tz_features(feed(spark, docs))) == in_batch
+    assert reasons(clean_tz_identity(feed(spark, docs))) == {i: None for i in range(10)} | bad | {5: "no_basic_info"}
+    offers = tz_credit_slices(enveloped).where("metric = 'loan_offer_sum'").groupBy("value").count().collect()
+    assert {tuple(r) for r in offers} == {("5", 5), ("3000000000", 1)}
+    assert tz_sections(enveloped).count() == 6
