@@ -31,15 +31,21 @@ HAVING count(*) >= 2
 
 
 def repeated_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Non-blank line texts occurring at least twice, compared exactly."""
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .groupBy("line")
+    """Non-blank line texts occurring at least twice.
+
+    Lines are counted by their SHA-256, so that only the few texts that repeat
+    are grouped themselves.
+    """
+    hashed = lines.where(~is_blank(F.col("line"))).withColumn("digest", F.unhex(F.sha2("line", 256)))
+    repeated = (
+        hashed.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"),
              F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
         .where(F.col("copies") >= 2)
-        .select(F.lit(feed).alias("feed"), "line", "copies", "files", "first_landed", "last_landed")
     )
+    texts = hashed.select("digest", "line").join(repeated.select("digest"), "digest", "left_semi").groupBy("digest").agg(
+        F.first("line").alias("line"))
+    return repeated.join(texts, "digest").select(F.lit(feed).alias("feed"), "line", "copies", "files", "first_landed", "last_landed")
 
 
 def check_character(id_text: Column) -> Column:

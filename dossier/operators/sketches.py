@@ -1,7 +1,7 @@
 """Bounded-memory heavy hitters (Misra-Gries summaries, merged across partitions).
 
-Each partition keeps at most ``k`` counters per group: exact counts of its
-keys, minus the (k+1)-th largest count. Summaries merge by adding counters
+Each partition keeps at most ``k`` counters per group: after every batch of
+rows, the (k+1)-th largest count is taken off all of them. Summaries merge by adding counters
 and subtracting the (k+1)-th largest sum again, so the final counters
 underestimate every key by at most N/(k+1) (Agarwal et al., "Mergeable
 Summaries", PODS 2012). Only summaries are shuffled, never the raw keys.
@@ -19,20 +19,17 @@ def _partition_summaries(k: int):
     def summarise(batches):
         import pandas as pd
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        data = pd.concat(frames, ignore_index=True)
-        counts = data.groupby(["grp", "key"], sort=False).size().rename("cnt").reset_index()
-        out = []
-        for _, g in counts.groupby("grp", sort=False):
-            if len(g) > k:
-                cut = g["cnt"].nlargest(k + 1).iloc[-1]
-                g = g.assign(cnt=g["cnt"] - cut)
-                g = g[g["cnt"] > 0]
-            out.append(g)
-        if out:
-            yield pd.concat(out, ignore_index=True).astype({"cnt": "int64"})
+        counters: dict[str, pd.Series] = {}
+        for batch in batches:
+            for grp, keys in batch.groupby("grp", sort=False)["key"]:
+                counts = keys.value_counts()
+                if grp in counters:
+                    counts = counts.add(counters[grp], fill_value=0).astype("int64")
+                if len(counts) > k:
+                    counts = counts - counts.nlargest(k + 1).iloc[-1]
+                counters[grp] = counts[counts > 0]
+        for grp, counts in counters.items():
+            yield pd.DataFrame({"grp": grp, "key": counts.index, "cnt": counts.to_numpy()})
     return summarise
 
 
@@ -45,10 +42,6 @@ def heavy_hitters(rows: DataFrame, k: int = 1000) -> DataFrame:
     merged = summaries.groupBy("grp", "key").agg(F.sum("cnt").alias("cnt"))
     w = Window.partitionBy("grp").orderBy(F.col("cnt").desc(), F.col("key"))
     top = merged.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k + 1)
-    cut = top.where(F.col("r") == k + 1).select("grp", F.col("cnt").alias("cut"))
-    return (
-        top.where(F.col("r") <= k).join(cut, "grp", "left")
-        .select("grp", "key", "cnt", (F.col("cnt") - F.coalesce("cut", F.lit(0))).alias("kept"))
-        .where(F.col("kept") > 0)
-        .select("grp", "key", F.col("cnt").cast("double").alias("est"))
-    )
+    cut = F.max(F.when(F.col("r") == k + 1, F.col("cnt"))).over(Window.partitionBy("grp"))  # over at most k + 1 rows
+    return top.withColumn("cut", F.coalesce(cut, F.lit(0))).where(F.col("cnt") > F.col("cut")).select(
+        "grp", "key", F.col("cnt").cast("double").alias("est"))

@@ -34,8 +34,8 @@ def text_map(text: Column) -> Column:
 
 # ---------------------------------------------------------------- JA
 
-def ja_window_stats(ja_lines: DataFrame) -> DataFrame:
-    """One row per RSL element, window, activity and lender scope."""
+def ja_statistics(ja_lines: DataFrame) -> DataFrame:
+    """Every RSL element whose desc is text of a JSON object: idCard, rsl_pos, ift and the decoded desc."""
     d = object_lines(ja_lines, S.JA_ENVELOPE)
     d = decode_once(d, desc_objects=desc_objects(F.col("line")))
     d = d.select(F.col("doc.idCard").alias("idCard"), "desc_objects", F.posexplode(F.col("doc.data.RSL")).alias("rsl_pos", "rsl"))
@@ -44,8 +44,13 @@ def ja_window_stats(ja_lines: DataFrame) -> DataFrame:
     d = decode_once(d, desc=parse(desc_text, S.JA_DESC))
     # A desc holding an object counts even when one of its windows has the wrong shape.
     d = d.where(parsed_ok(desc_text, F.col("desc")) | is_json_object(desc_text))
+    return d.select("idCard", F.col("rsl_pos").cast("bigint").alias("rsl_pos"), F.col("rsl.IFT").alias("ift"), "desc")
+
+
+def ja_window_stats(ja_lines: DataFrame) -> DataFrame:
+    """One row per RSL element, window, activity and lender scope."""
     windows = F.array(*[F.struct(F.lit(w).alias("window"), F.col("desc")[w].alias("stats")) for w in S.JA_WINDOWS])
-    d = d.select("idCard", "rsl_pos", F.col("rsl.IFT").alias("ift"), F.inline(windows)).where(F.col("stats").isNotNull())
+    d = ja_statistics(ja_lines).select("idCard", "rsl_pos", "ift", F.inline(windows)).where(F.col("stats").isNotNull())
     cells = []
     for activity in S.JA_ACTIVITIES:
         for scope, suffix in S.JA_SCOPES:
@@ -57,7 +62,7 @@ def ja_window_stats(ja_lines: DataFrame) -> DataFrame:
                 F.lit(activity).alias("activity"), F.lit(scope).alias("scope"),
                 *[field(m).alias(m) for m in ("times", "platforms", "money", "firsttime", "lasttime")],
             ))
-    return d.select("idCard", F.col("rsl_pos").cast("bigint").alias("rsl_pos"), "ift", "window", F.inline(F.array(*cells)))
+    return d.select("idCard", "rsl_pos", "ift", "window", F.inline(F.array(*cells)))
 
 
 def ja_result_codes(ja_lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier import schemas as S
-from dossier.functions.json import decode_once, parse, text_fields
+from dossier.functions.json import text_fields
 from dossier.operators import applicants as A
 from dossier.operators import cleaning as C
 from dossier.operators import links as L
@@ -165,10 +165,11 @@ def special_list_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intent_special_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     def cleaned(table: str, columns: list[str]) -> DataFrame:
-        lines = read_feed(spark, tables_dir, table).dropDuplicates(["line"])
         fields = columns + (["swift_number"] if "swift_number" not in columns else [])
-        d = C._decoded(lines, text_fields(fields))
-        return d.where(F.col("state") != "malformed").select(*[F.col("doc")[c].alias(c) for c in fields])
+        d = C._decoded(read_feed(spark, tables_dir, table), text_fields(fields)).where(F.col("state") != "malformed")
+        # Repeated lines are told by their digest; their texts stay where they are read.
+        d = d.select(F.sha2("line", 256).alias("digest"), *[F.col("doc")[c].alias(c) for c in fields])
+        return d.dropDuplicates(["digest"]).drop("digest")
     return SU.intent_special_join(cleaned("br_intent_feed", S.BR_INTENT_COLUMNS), cleaned("br_special_feed", S.BR_SPECIAL_COLUMNS))
 
 
@@ -218,11 +219,7 @@ def applicant_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ja_window_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = object_lines(_feed(spark, tables_dir, "ja"), S.JA_ENVELOPE)
-    d = d.select(F.col("doc.idCard").alias("idCard"), F.posexplode(F.col("doc.data.RSL")).alias("rsl_pos", "rsl"))
-    d = decode_once(d, desc=parse(F.col("rsl.RS.desc"), S.JA_DESC))
-    d = d.select("idCard", F.col("rsl_pos").cast("bigint").alias("rsl_pos"), "desc")
-    return Q.window_inconsistencies(d).select(
+    return Q.window_inconsistencies(T.ja_statistics(_feed(spark, tables_dir, "ja"))).select(
         "idCard", "rsl_pos", "measure", "activity", "scope", "short_window", "long_window", "short_value", "long_value")
 
 
