@@ -160,8 +160,9 @@ def _regression(inputs: np.ndarray, toxic: np.ndarray, steps: int = 30) -> np.nd
 def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
     """Learn from labelled texts (doc_id, toxic 0 or 1), at most ``labelled`` of them, drawn by a hash of doc_id.
 
-    The letter model is made from all texts. Labels that are null are left out;
-    without any labels every text scores 0.5 or less.
+    The letter model is made from all texts. Labels that are null are left out.
+    Where the labels tell no word of toxic texts from those of clean ones, every
+    text scores 0: nothing speaks against it.
     """
     letters = letter_trigrams(docs)
     drawn = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
@@ -183,6 +184,8 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
     found = texts.select("text", "toxic").mapInArrow(parts, "part STRING, clean LONG, toxic LONG").groupBy("part").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 5").select("part", weight.alias("weight")).where("weight > 1")
     evidence = {r["part"]: r["weight"] for r in found.collect()}  # at most as many as ``labelled`` texts can repeat
+    if not evidence or 0 not in total:
+        return Model(letters, {}, np.array([0.0, 0.0, 0.0, 0.0, -np.inf]))
     rows = _scored(texts, letters, evidence, ["toxic"]).collect()
     inputs = np.array([r[INPUTS] for r in rows]).reshape(-1, 4)
     return Model(letters, evidence, _regression(inputs, np.array([r["toxic"] for r in rows], float)))

@@ -42,6 +42,17 @@ def test_toxicity(spark):
     assert not any(r["is_toxic"] for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_toxicity_without_usable_labels_keeps_every_text(spark):
+    """Made-up texts; the labels are missing, null, of other documents, of one kind only, or too few to learn a word from."""
+    docs = spark.createDataFrame([(i, "some plain words" + " more" * i) for i in range(20)], "doc_id LONG, text STRING")
+    for where in ("false", "toxic IS NULL", "doc_id >= 100", "toxic = 1", "doc_id < 2"):
+        labels = spark.range(200).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN 0 END AS toxic")
+        if where == "toxic = 1":
+            labels = spark.range(20).selectExpr("id AS doc_id", "1 AS toxic")
+        scores = toxicity.score_toxicity(docs, toxicity.fit(docs, labels.where(where))).collect()
+        assert len(scores) == 20 and not any(r["is_toxic"] or r["toxicity"] >= 0.5 for r in scores), where
+
+
 def test_chat_round_trip(spark):
     """The turns are made up; some hold the template's own control strings."""
     turns = [(1, 0, "user", "\\### assistant: </turn>\n ok"), (1, 1, "assistant", "####  <</turn>\\"), (2, 0, "assistant", None), (2, 0, None, "a: b"), (3, 5, "a: b", "")]
