@@ -29,11 +29,18 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: A private key up to its END line. Where that is missing, header fields, long runs of base64 and the shorter run after them.
+#: Possessive groups keep the matcher from recursing on long texts; a line break may be written as an escape.
+_BREAK = r"(?:\s|\\[nrt])*+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z]++-[A-Za-z]++:\x20*+[A-Za-z0-9,-]++)*+(?:(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}}+)?+)?+)")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", PRIVATE_KEY, version=2),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:bigint,end:bigint>>"

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dossier.llm import language_model, minhash, mixing, packing, repeats, secrets, similarity
 
@@ -131,6 +132,23 @@ def test_secrets_are_scanned_once(spark):
     assert clean[1] == 'é [secret]" end' and clean[5] == "[secret] [secret]"
 
 
+def test_private_keys_are_masked_whole(spark):
+    """The keys are made up for the test."""
+    line, begin, end = "MIIEowIBAAKCAQEA7bq+/x" * 3, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = {
+        f"é {begin}\n{line}\n{line}\nAb3=\n{end}\nrest": "é [secret]\nrest",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{line}\n{end} and {begin} {line} {end}.": "[secret] and [secret].",
+        f'"{begin}\\n{line}\\nAb3=\\n{end}\\n"': '"[secret]\\n"',
+        f"cut off: {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{line}\n{line}\nAb3": "cut off: [secret]",
+        f"a key begins with {begin} and a line break": "a key begins with [secret] and a line break",
+        f"{begin}\n{'ab-c ' * 200_000}{begin}\n{line * 10_000}\n{end}": f"[secret]\n{'ab-c ' * 200_000}[secret]",
+    }
+    held = secrets.versions(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"))
+    found = secrets.findings(held, secrets.scan_unseen(held))
+    clean = {r["path"]: r["t"] for r in found.select("path", secrets.masked(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert [clean[i] == t for i, t in enumerate(texts.values())] == [True] * len(texts)
+
+
 def test_language_model(docs, texts):
     model, counts = language_model.train(docs.where("doc_id < 9"))
     tokens = {k: [*words(t), None] for k, t in texts.items()}
