@@ -31,7 +31,11 @@ SWAPPED, MARK, STRAY, REPEATED = log(0.5), log(0.1), log(1e-5), log(0.05)
 #: Symbols of the letter model: 0 for a word's edge, 1 to 26 for a to z, 27 for any other letter's byte.
 SYMBOLS = 28
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
+#: What may be taken off a word's edge: all marks but those that mostly stand for letters, all marks, and those that never stand for one.
+EDGE_MARKS = ("".join(c for c in EDGES if c not in "$@"), EDGES, "".join(c for c in EDGES if c not in LOOKALIKES))
 ODD = re.compile(r"[^\W\d_](.*[\d\W_])|[\d\W_].*[^\W\d_]|(.)\2\2", re.DOTALL)
+#: A word of look-alikes alone.
+ALL_MARKS = re.compile(r"[@$!|+]{3,}")
 #: Four or more single characters between spaces or dots.
 SPACED = re.compile(r"(?<!\S)(?:[^\s.][ .]){3,}[^\s.](?!\S)")
 #: Words that a worker remembers before it starts afresh.
@@ -89,21 +93,28 @@ def decode(word: str, letters: np.ndarray) -> str:
     return max((chance + float(letters[x, y, 0]), text) for (x, y, _), (chance, text) in best.items())[1]
 
 
-def restored(word: str, letters: np.ndarray) -> str:
-    """A lower-case word without marks at its edges, decoded where it looks disguised."""
-    plain = word.strip(EDGES)
-    return decode(plain, letters) if ODD.search(plain) else plain
+def readings(word: str, letters: np.ndarray) -> list[str]:
+    """What a lower-case word may be, decoded where it looks disguised.
+
+    A mark at an edge is punctuation or stands for a letter, so the word is read
+    both ways at either end. The first reading is the likeliest.
+    """
+    inner = word.strip(EDGE_MARKS[2])
+    if inner.strip(EDGES) == inner:
+        return [decode(inner, letters) if ODD.search(inner) else inner]
+    cut = dict.fromkeys(word.lstrip(a).rstrip(b) for a in EDGE_MARKS for b in EDGE_MARKS)
+    return list(dict.fromkeys(decode(w, letters) if ODD.search(w) or ALL_MARKS.fullmatch(w) else w for w in cut))
 
 
 def restore(text: str, letters: np.ndarray) -> str:
     """The whole text in lower case with disguised words restored."""
     text = SPACED.sub(lambda m: re.sub("[ .]", "", m[0]), text.lower())
-    return " ".join(restored(w, letters) for w in text.split())
+    return " ".join(readings(w, letters)[0] for w in text.split())
 
 
-def parts_of(word: str) -> list[str]:
-    """What a word gives evidence by: itself and its beginnings."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
+def parts_of(words: list[str]) -> list[str]:
+    """What a word's readings give evidence by: themselves and their beginnings."""
+    return [part for word in words for part in (word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n))]
 
 
 class _Words:
@@ -120,7 +131,7 @@ class _Words:
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in set(words).difference(self.known):
-            self.known[word] = self.value(restored(word, self.letters))
+            self.known[word] = self.value(readings(word, self.letters))
         return [self.known[w] for w in words]
 
 

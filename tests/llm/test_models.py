@@ -38,6 +38,10 @@ def test_toxicity(spark):
     held = {r["doc_id"]: r["is_toxic"] for r in toxicity.score_toxicity(docs.where("doc_id >= 300"), model).collect()}
     assert held == {i: i % 5 == 0 for i in range(300, 400)}
     assert toxicity.restore("5coundr3l sc-oun-drel s c o u n d r e l VILLAINNNN!!", model.letters) == "scoundrel scoundrel scoundrel villain"
+    assert toxicity.restore("$coundrel (villain!)", model.letters) == "scoundrel villain"
+    for disguised in ("$coundrel", "($coundrel!)", "scoundre|", "scoundre|!", "v!lla!n", "+$coundrel"):
+        texts = spark.createDataFrame([(1, " ".join([*plain[:40], *[disguised] * 3]))], "doc_id LONG, text STRING")
+        assert toxicity.score_toxicity(texts, model).first()["is_toxic"], disguised
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "😀 " * 50)], "doc_id LONG, text STRING")
     assert not any(r["is_toxic"] for r in toxicity.score_toxicity(odd, model).collect())
 
