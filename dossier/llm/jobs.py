@@ -26,9 +26,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's slot in a mix that gives every source the same share."""
+    """Each document's slot in a mix that holds every source in proportion to its text from beginning to end."""
     sizes = table(spark, tables_dir, "documents").select("doc_id", "source", F.char_length("text").alias("size"))
-    return mixing.mix_sources(sizes, size=F.col("size")).drop("size")
+    return mixing.mix_sources(sizes, mixing.shares_by_size(sizes, F.col("size")), size=F.col("size")).drop("size")
 
 
 def _listed(spans: Column) -> Column:

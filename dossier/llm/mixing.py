@@ -23,6 +23,8 @@ BLOCK_CHARS = 200_000
 SUMMED_TOGETHER = 20_000
 #: Longest period, which bounds the schedule that is broadcast.
 MAX_SLOTS = 5_000
+#: Shares that are dealt out in proportion to the sources' text.
+DEALT_SHARES = 1_000
 
 #: One period by earliest deadline first. own: a period's sources with their shares; period: all shares.
 #: A source's block k is released in slot floor(k * period / share) and due by slot ceil((k + 1) * period / share).
@@ -54,11 +56,27 @@ def schedule(sources: DataFrame) -> DataFrame:
         "s.source", "s.share", "period", "turn", "slot_in_period")
 
 
-def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, block_chars: int = BLOCK_CHARS, size: Column | None = None) -> DataFrame:
+def _size(size: Column | None) -> Column:
+    return F.greatest(F.coalesce(F.char_length("text") if size is None else size, F.lit(0)), F.lit(1)).cast("long")
+
+
+def shares_by_size(docs: DataFrame, size: Column | None = None) -> dict[str | None, int]:
+    """Shares in proportion to each source's text, so that all sources last to the end of the mix.
+
+    A source has about one share for each thousandth of the text, and one at least.
+    """
+    totals = docs.groupBy("source").agg(F.sum(_size(size)).alias("total")).limit(MAX_SLOTS + 1).collect()
+    if len(totals) > MAX_SLOTS:
+        raise ValueError(f"there are more than {MAX_SLOTS} sources")
+    whole, dealt = sum(r["total"] for r in totals), min(DEALT_SHARES, MAX_SLOTS - len(totals))
+    return {r["source"]: max(1, round(dealt * r["total"] / whole)) for r in totals}
+
+
+def mix_sources(docs: DataFrame, shares: Mapping[str | None, int] | None = None, block_chars: int = BLOCK_CHARS, size: Column | None = None) -> DataFrame:
     """Give every document (doc_id, source, text, ...) its slot in the mix.
 
     shares: whole numbers by source; a source not named has one share, and null
-    is a source of its own. size: a document's size where it isn't the length of
+    (None) is a source of its own. size: a document's size where it isn't the length of
     its text. Returns all rows and columns and adds mix_block (the block's number
     within its source), mix_release, mix_deadline, mix_slot and mix_place;
     ordering by mix_slot and mix_place gives the mixed corpus. A source's documents
@@ -68,10 +86,11 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, block_
     Columns of the input that have these names are replaced.
     """
     docs = docs.drop("mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_place")
-    size = F.greatest(F.coalesce(F.char_length("text") if size is None else size, F.lit(0)), F.lit(1)).cast("long")
-    share = F.lit(1)
-    if shares:
-        share = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for item in shares.items() for x in item]), F.col("source")), share)
+    size, share = _size(size), F.lit(1)
+    if named := {k: n for k, n in (shares or {}).items() if k is not None}:
+        share = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for item in named.items() for x in item]), F.col("source")), share)
+    if shares and None in shares:
+        share = F.when(F.col("source").isNull(), shares[None]).otherwise(share)
     groups = docs.count() // SUMMED_TOGETHER + 1
     draw = F.xxhash64("doc_id", F.lit("mix"))
     own = [F.col("source"), size.alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(groups)).alias("part"), F.col("doc_id")]

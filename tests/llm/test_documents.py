@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dossier.llm import language_model, minhash, mixing, packing, repeats, secrets, similarity
+from dossier.llm import jobs, language_model, minhash, mixing, packing, repeats, secrets, similarity
 
 SPACE = re.compile("[^\x20\x09-\x0D]+")
 
@@ -115,6 +115,17 @@ def test_mix_stays_within_one_block(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_source_mix_holds_all_sources_to_the_end(spark, tmp_path):
+    """A third of the text is from one source; the rest is dealt evenly over nine others and null."""
+    rows = spark.range(6_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'large', IF(id % 10 = 0, NULL, CONCAT('s', id % 10))) AS source", "REPEAT('x', 20000) AS text")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = jobs.source_mix(spark, str(tmp_path)).orderBy("mix_slot", "mix_place").collect()
+    assert len(mixed) == 6_000
+    for part in (mixed[:2_000], mixed[2_000:4_000], mixed[4_000:]):
+        seen = Counter(r["source"] for r in part)
+        assert len(seen) == 11 and abs(seen.pop("large") - 667) < 40 and all(abs(n - 133) < 25 for n in seen.values())
+
+
 def test_secrets_are_scanned_once(spark):
     """The credentials are made up for the test."""
     docs = spark.createDataFrame([
