@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -212,15 +213,48 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return ranked.mapInArrow(_placer(_places(plan_sequences(by_length, capacity))), f"{kinds}, sequence_id LONG, offset LONG")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def _pack_stretch(capacity: int) -> Callable[[pa.Table], pa.Table]:
+    def pack(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(c, "ascending") for c in ("length", "doc_id", "piece", "ids_crc32")]).combine_chunks()
+        lengths, counts = np.unique(pieces["length"].to_numpy(), return_counts=True)
+        plan = plan_sequences(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), capacity)
+        rank = np.arange(len(pieces)) - np.repeat(np.cumsum(counts) - counts, counts)
+        batch = pa.RecordBatch.from_arrays([pieces["length"].combine_chunks(), pa.array(rank)], ["length", "rank"])
+        placed = next(_placer(_places(plan))(iter([batch])))
+        # The plan begins with the longest pieces; even steps through it spread all lengths over the stretch.
+        n = sum(times for _, times in plan)
+        step = next(s for s in range(int(0.618 * n) + 1, 2 * n + 2) if gcd(s, n) == 1)
+        sequence = placed["sequence_id"].to_numpy() * step % n
+        return pieces.append_column("sequence", pa.array(sequence)).append_column("offset", placed["offset"])
+
+    return pack
+
+
+def pack_in_order(pieces: DataFrame, stretches: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Like pack_pieces, but sequences follow the order of the stretches (doc_id, stretch) that their documents are in.
+
+    Each stretch is packed by itself in one task, which holds the lengths of its
+    pieces. Documents without a stretch come first, copies of a doc_id together.
+    """
+    stretches = stretches.groupBy("doc_id").agg(F.min("stretch").cast("long").alias("stretch"))
+    pieces = pieces.join(stretches, "doc_id", "left").withColumn("stretch", F.coalesce("stretch", F.lit(-1).cast("long")))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    placed = checkpointed(pieces.groupBy("stretch").applyInArrow(_pack_stretch(capacity), f"{kinds}, sequence LONG, offset LONG"))
+    sizes = placed.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))
+    first = sizes.select("stretch", (F.sum("n").over(Window.orderBy("stretch")) - F.col("n")).alias("first"))  # a row a stretch
+    return placed.join(first, "stretch").withColumn("sequence_id", F.col("first") + F.col("sequence")).drop("stretch", "sequence", "first")
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, stretches: DataFrame | None = None) -> DataFrame:
     """Where each piece of each document (doc_id, text) goes.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     An empty table gives no rows; rows that repeat are packed as often as they
-    occur.
+    occur. With stretches (doc_id, stretch) the sequences keep their order.
     """
     pieces = checkpointed(token_pieces(docs, tokenizer, capacity, end_id))
-    return pack_pieces(pieces, capacity).select(
+    placed = pack_pieces(pieces, capacity) if stretches is None else pack_in_order(pieces, stretches, capacity)
+    return placed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

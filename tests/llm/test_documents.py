@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dossier.llm import jobs, language_model, minhash, mixing, packing, repeats, secrets, similarity
 
 SPACE = re.compile("[^\x20\x09-\x0D]+")
@@ -91,6 +92,26 @@ def test_packing(docs, texts, tokenizer):
         assert end <= 256
 
 
+def test_packed_sequences_follow_the_mix(spark, monkeypatch):
+    """One source has long documents, the other short ones; every tenth of the sequences holds both by their share."""
+    monkeypatch.setattr(corpus_pipeline, "PACKED_SLOTS", 4)
+    docs = spark.range(4_400).selectExpr("id AS doc_id", "IF(id < 400, 'long', 'short') AS source", "REPEAT('word ', IF(id < 400, 3000, 300)) AS text")
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["piece"]) for r in rows) == [(i, 0) for i in range(4_400)]
+    n = 1 + max(r["sequence_id"] for r in rows)
+    filled, tokens = Counter(), Counter()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled[r["sequence_id"]]
+        filled[r["sequence_id"]] += r["length"]
+        tokens[10 * r["sequence_id"] // n, r["doc_id"] < 400] += r["length"]
+    assert len(filled) == n and max(filled.values()) <= 4096
+    assert all(0.35 < tokens[i, True] / (tokens[i, True] + tokens[i, False]) < 0.65 for i in range(10))
+    slots = {r["doc_id"]: r["mix_slot"] // 4 for r in mixing.mix_sources(docs, mixing.shares_by_size(docs)).collect()}
+    order = [slots[r["doc_id"]] for r in sorted(rows, key=lambda r: r["sequence_id"])]
+    assert order == sorted(order) and len(set(order)) > 10
+    assert corpus_pipeline.pack(spark, docs.limit(0), "").count() == 0
+
+
 def test_plan_fills_gaps_exactly():
     plan = packing.plan_sequences({60: 10, 40: 10, 50: 3, 30: 2, 20: 2}, 100)
     assert sum(times for _, times in plan) == 13  # 1250 tokens
