@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.llm import language_model, mixing, neighbours, packing, repeats, secrets, similarity, toxicity
+from dossier.llm import filter_audit, language_model, mixing, neighbours, packing, quality, repeats, secrets, similarity, toxicity
 from dossier.session import checkpointed
 
 
@@ -80,3 +80,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("is_toxic").cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of two thirds of them."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality.score_quality(docs, quality.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order of them, by source."""
+    return filter_audit.audit_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

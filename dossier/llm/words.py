@@ -8,6 +8,7 @@ batch, not the vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C13
 #: Bytes hashed at a time; only the working arrays depend on it, not the result.
 BLOCK = 1 << 15
+#: Bytes of text that a slice of a batch holds.
+SLICE = 1 << 22
 
 _TABLES: dict[str, np.ndarray] = {}
 
@@ -67,6 +70,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes of text each, so that working arrays follow ``size``; a longer text is alone."""
+    ends = text_bytes(batch[column])[1][1:]
+    at, done = 0, 0
+    while at < len(ends):
+        stop = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(at, stop - at)
+        at, done = stop, int(ends[stop - 1])
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word in the bytes, and where each text's words begin."""
     part = _in_word(data)
