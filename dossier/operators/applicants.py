@@ -165,7 +165,7 @@ def matrix_features() -> dict[str, list[Column]]:
             *[decimal_int(F.coalesce(F.col("br_paths")[src], F.lit(""))).alias(dst) for src, dst in [
                 ("tot_mons_str", "tot_mons"), ("oth_orgnum_str", "oth_orgnum"),
                 ("m12_nsloan_orgnum_str", "nsloan_orgnum_m12"), ("m12_night_allnum_str", "night_allnum_m12")]],
-            level(F.col("doc.RiskStrategy"), ["final_decision"])["final_decision"].alias("label"),
+            level("doc.RiskStrategy", ["final_decision"])["final_decision"].alias("label"),
         ],
     }
 

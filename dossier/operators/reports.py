@@ -26,8 +26,8 @@ from dossier.functions.json import (
     is_json_object,
     level,
     parse,
+    parse_as_text,
     parsed_ok,
-    text_fields,
 )
 
 # The part of the JA statistics that the profile and the feature matrix read.
@@ -46,7 +46,7 @@ def _nonblank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
-def object_state(line: Column, doc: Column) -> Column:
+def object_state(line: str, doc: Column) -> Column:
     """'ok', 'mistyped' (one JSON object, but a field has the wrong type) or 'malformed'."""
     return (
         F.when(parsed_ok(line, doc), F.lit("ok"))
@@ -73,11 +73,10 @@ def ja_reports(lines: DataFrame, desc_ddl: str = JA_DESC_90D, envelope_ddl: str
     RSL empty), 'ja_bad_desc' (desc null or not text of a JSON object, or TJXX_90d missing).
     """
     d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), envelope_ddl))
-    d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
+    d = d.withColumn("state", object_state("line", F.col("doc")))
     d = d.withColumn("rsl0", F.get(F.col("doc.data.RSL"), 0))
-    desc_text = F.col("rsl0.RS.desc")
-    d = decode_once(d, desc_raw=parse(desc_text, desc_ddl), desc_object=F.get(desc_objects(F.col("line")), 0))
-    is_text_of_object = parsed_ok(desc_text, F.col("desc_raw")) & F.col("desc_object").isNull()
+    d = decode_once(d, desc_raw=parse(F.col("rsl0.RS.desc"), desc_ddl), desc_object=F.get(desc_objects(F.col("line")), 0))
+    is_text_of_object = parsed_ok("rsl0.RS.desc", F.col("desc_raw")) & F.col("desc_object").isNull()
     d = d.withColumn("desc", F.when(is_text_of_object, F.col("desc_raw"))).drop("desc_raw", "desc_object")
     reason = (
         F.when(F.col("state") == "malformed", F.lit("malformed"))
@@ -129,7 +128,7 @@ def tz_reports(lines: DataFrame, envelope_ddl: str = S.TZ_CHECKED) -> DataFrame:
     Any other field of the wrong type counts as null.
     """
     d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), envelope_ddl))
-    d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
+    d = d.withColumn("state", object_state("line", F.col("doc")))
     d = d.withColumn("ci", F.get(F.col("doc.data.mb_infos"), 0)["credit_info"])
     d = decode_once(d, bad_integer=holds_bad_integer(F.col("line"), F.col("state"), enveloped=True))
     return d.withColumn("reason", tz_checks(F.col("doc.data"), F.col("state"), F.col("bad_integer"))).drop("bad_integer")
@@ -137,7 +136,7 @@ def tz_reports(lines: DataFrame, envelope_ddl: str = S.TZ_CHECKED) -> DataFrame:
 
 # ---------------------------------------------------------------- BR
 
-def br_profile_levels(df: DataFrame, als_text: Column) -> DataFrame:
+def br_profile_levels(df: DataFrame, als_text: str) -> DataFrame:
     """Parse the ApplyLoanStr levels on the four profile paths, each object or JSON text.
 
     Adds ``br_paths`` (a struct of the four leaf values as text, null when
@@ -156,7 +155,7 @@ def br_profile_levels(df: DataFrame, als_text: Column) -> DataFrame:
             for key in sorted({p[depth - 1] for p in BR_PROFILE_PATHS.values() if p[:depth - 1] == prefix}):
                 children = sorted({p[depth] for p in BR_PROFILE_PATHS.values() if p[:depth] == prefix + (key,)})
                 child = f"{name}_{key}"
-                new[child] = (prefix + (key,), level(F.col(name)[key], children), F.col(name)[key])
+                new[child] = (prefix + (key,), level(f"{name}.{key}", children), f"{name}.{key}")
         df = decode_once(df, **{n: expr for n, (_, expr, _) in new.items()})
         for n, (path, _, text) in new.items():
             nodes[path] = n
@@ -176,9 +175,9 @@ def br_reports(lines: DataFrame) -> DataFrame:
     Reasons: 'malformed', 'br_no_id' (idCard null or absent), 'br_bad_level'
     (on a profile path a present level is neither an object nor JSON text of one).
     """
-    d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), S.BR_ENVELOPE))
-    d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
-    d = br_profile_levels(d, F.col("doc.ApplyLoanStr"))
+    d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse_as_text("line", S.BR_ENVELOPE))
+    d = d.withColumn("state", object_state("line", F.col("doc")))
+    d = br_profile_levels(d, "doc.ApplyLoanStr")
     reason = (
         F.when(F.col("state") == "malformed", F.lit("malformed"))
         .when(F.col("doc.idCard").isNull(), F.lit("br_no_id"))
@@ -196,12 +195,21 @@ def object_lines(lines: DataFrame, fields_ddl: str) -> DataFrame:
 
     A field of the wrong type only nulls that field; the line still counts.
     """
-    d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=parse(F.col("line"), fields_ddl))
-    d = d.withColumn("state", object_state(F.col("line"), F.col("doc")))
+    return _objects(lines, parse(F.col("line"), fields_ddl))
+
+
+def text_lines(lines: DataFrame, names: list[str]) -> DataFrame:
+    """``object_lines`` with every field as text, numbers as plain decimals."""
+    return _objects(lines, parse_as_text("line", names))
+
+
+def _objects(lines: DataFrame, doc: Column) -> DataFrame:
+    d = decode_once(_nonblank(lines).select("file_name", "landed_at", "line"), doc=doc)
+    d = d.withColumn("state", object_state("line", F.col("doc")))
     return d.where(F.col("state") != "malformed").drop("state")
 
 
 __all__ = [
     "CORRUPT", "JA_DESC_90D", "BR_PROFILE_PATHS", "ja_reports", "tz_reports", "br_reports", "tz_checks",
-    "br_profile_levels", "usable", "object_lines", "object_state", "text_fields",
+    "br_profile_levels", "usable", "object_lines", "object_state", "text_lines",
 ]

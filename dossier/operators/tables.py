@@ -14,24 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier import schemas as S
-from dossier.functions.json import decode_once, is_json_object, level, parse, parsed_ok, text_fields
-from dossier.operators.reports import desc_objects, object_lines, tz_reports
-
-TEXT_MAP = "MAP<STRING, STRING>"
+from dossier.functions.json import decode_once, is_json_object, level, parse, parsed_ok, text_map
+from dossier.operators.reports import desc_objects, object_lines, text_lines, tz_reports
 
 
 def _empty_if_null(arr: Column) -> Column:
     return F.coalesce(arr, F.array())
 
 
-def text_map(text: Column) -> Column:
-    """An object (or JSON text of one) as a map of key -> value text; null otherwise. A repeated key keeps its last value."""
-    decoded = F.from_json(text, TEXT_MAP)
-    keys = F.array_distinct(F.map_keys(decoded))
-    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(decoded), lambda e: e["key"] == k), -1)["value"])
-    return F.when(F.size(keys) < F.size(F.map_keys(decoded)), F.map_from_arrays(keys, last)).otherwise(decoded)
-
-
 # ---------------------------------------------------------------- JA
 
 def ja_statistics(ja_lines: DataFrame) -> DataFrame:
@@ -40,10 +30,9 @@ def ja_statistics(ja_lines: DataFrame) -> DataFrame:
     d = decode_once(d, desc_objects=desc_objects(F.col("line")))
     d = d.select(F.col("doc.idCard").alias("idCard"), "desc_objects", F.posexplode(F.col("doc.data.RSL")).alias("rsl_pos", "rsl"))
     d = d.where(F.get("desc_objects", F.col("rsl_pos")).isNull())
-    desc_text = F.col("rsl.RS.desc")
-    d = decode_once(d, desc=parse(desc_text, S.JA_DESC))
+    d = decode_once(d, desc=parse(F.col("rsl.RS.desc"), S.JA_DESC))
     # A desc holding an object counts even when one of its windows has the wrong shape.
-    d = d.where(parsed_ok(desc_text, F.col("desc")) | is_json_object(desc_text))
+    d = d.where(parsed_ok("rsl.RS.desc", F.col("desc")) | is_json_object("rsl.RS.desc"))
     return d.select("idCard", F.col("rsl_pos").cast("bigint").alias("rsl_pos"), F.col("rsl.IFT").alias("ift"), "desc")
 
 
@@ -169,16 +158,16 @@ def br_apply_metrics(br_lines: DataFrame) -> DataFrame:
     Each level is read as a key -> text map, which accepts an object and
     JSON text of one alike; anything else contributes no rows.
     """
-    d = object_lines(br_lines, S.BR_ENVELOPE)
+    d = text_lines(br_lines, S.BR_ENVELOPE)
     d = d.select(F.col("doc.idCard").alias("idCard"), F.col("doc.swift_number").alias("swift_number"),
                  F.col("doc.ApplyLoanStr").alias("als"))
-    d = decode_once(d, als_map=text_map(F.col("als")))
+    d = decode_once(d, als_map=text_map("als"))
     d = d.select("idCard", "swift_number", F.explode("als_map").alias("window", "w_text"))
-    d = decode_once(d, w_map=text_map(F.col("w_text")))
+    d = decode_once(d, w_map=text_map("w_text"))
     d = d.select("idCard", "swift_number", "window", F.explode("w_map").alias("side", "s_text"))
-    d = decode_once(d, s_map=text_map(F.col("s_text")))
+    d = decode_once(d, s_map=text_map("s_text"))
     d = d.select("idCard", "swift_number", "window", "side", F.explode("s_map").alias("lender_class", "c_text"))
-    d = decode_once(d, c_map=text_map(F.col("c_text")))
+    d = decode_once(d, c_map=text_map("c_text"))
     return d.select("idCard", "swift_number", "window", "side", "lender_class", F.explode("c_map").alias("metric", "value"))
 
 
@@ -187,12 +176,12 @@ RISK_STRATEGY_KEYS = ["product_type", "strategy_version", "final_decision", "str
 
 def br_decisions(br_lines: DataFrame) -> DataFrame:
     """Risk strategy, rule-engine result and product flags, one row per report."""
-    d = object_lines(br_lines, S.BR_ENVELOPE)
-    d = decode_once(d, rs=level(F.col("doc.RiskStrategy"), RISK_STRATEGY_KEYS),
-                    rule=level(F.col("doc.Rule"), ["result", "hit_rules"]),
-                    flag=level(F.col("doc.Flag"), ["applyloanstr", "riskstrategy", "ruleapplyloan"]))
-    d = decode_once(d, rs_rule=level(F.col("rs.Rule"), ["decision", "weight"]),
-                    result=level(F.col("rule.result"), ["final_weight", "final_decision"]))
+    d = text_lines(br_lines, S.BR_ENVELOPE)
+    d = decode_once(d, rs=level("doc.RiskStrategy", RISK_STRATEGY_KEYS),
+                    rule=level("doc.Rule", ["result", "hit_rules"]),
+                    flag=level("doc.Flag", ["applyloanstr", "riskstrategy", "ruleapplyloan"]))
+    d = decode_once(d, rs_rule=level("rs.Rule", ["decision", "weight"]),
+                    result=level("rule.result", ["final_weight", "final_decision"]))
     return d.select(
         F.col("doc.idCard").alias("idCard"), F.col("doc.swift_number").alias("swift_number"), F.col("doc.code").alias("code"),
         *[F.col(f"rs.{k}").alias(k) for k in ["product_type", "product_name", "strategy_id", "strategy_version", "platform", "scene"]],
@@ -206,13 +195,13 @@ def br_decisions(br_lines: DataFrame) -> DataFrame:
 
 def br_rule_hits(br_lines: DataFrame) -> DataFrame:
     """One row per rule identifier under Rule.hit_rules.ruleapplyloan, any identifier."""
-    d = object_lines(br_lines, S.BR_ENVELOPE).select(
+    d = text_lines(br_lines, S.BR_ENVELOPE).select(
         F.col("doc.idCard").alias("idCard"), F.col("doc.swift_number").alias("swift_number"), F.col("doc.Rule").alias("rule_text"))
-    d = decode_once(d, rule=level(F.col("rule_text"), ["hit_rules"]))
-    d = decode_once(d, hits=level(F.col("rule.hit_rules"), ["ruleapplyloan"]))
-    d = decode_once(d, rules=text_map(F.col("hits.ruleapplyloan")))
+    d = decode_once(d, rule=level("rule_text", ["hit_rules"]))
+    d = decode_once(d, hits=level("rule.hit_rules", ["ruleapplyloan"]))
+    d = decode_once(d, rules=text_map("hits.ruleapplyloan"))
     d = d.select("idCard", "swift_number", F.explode("rules").alias("rule_id", "entry"))
-    d = decode_once(d, e=level(F.col("entry"), ["name_rule", "weight"]))
+    d = decode_once(d, e=level("entry", ["name_rule", "weight"]))
     return d.select("idCard", "swift_number", "rule_id", F.col("e.name_rule").alias("name_rule"), F.col("e.weight").alias("weight"))
 
 
@@ -221,8 +210,8 @@ FLAT_COUNTER = r"^als_([^_]*)_([^_]*)_([^_]*)_(.+)$"
 
 def br_flat_metric_long(intent_lines: DataFrame) -> DataFrame:
     """Flat loan-intent counters als_<window>_<side>_<class>_<metric> in the nested dialect's long form."""
-    d = object_lines(intent_lines, text_fields(["swift_number"]))
-    d = decode_once(d, kv=text_map(F.col("line")))
+    d = text_lines(intent_lines, ["swift_number"])
+    d = decode_once(d, kv=text_map("line"))
     d = d.select(F.col("doc.swift_number").alias("swift_number"), F.explode("kv").alias("key", "value"))
     d = d.where(F.col("key").rlike(FLAT_COUNTER))
     return d.select(

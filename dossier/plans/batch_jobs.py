@@ -166,7 +166,7 @@ def special_list_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intent_special_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     def cleaned(table: str, columns: list[str]) -> DataFrame:
         fields = columns + (["swift_number"] if "swift_number" not in columns else [])
-        d = C._decoded(read_feed(spark, tables_dir, table), text_fields(fields)).where(F.col("state") != "malformed")
+        d = C._decoded(read_feed(spark, tables_dir, table), fields).where(F.col("state") != "malformed")
         # Repeated lines are told by their digest; their texts stay where they are read.
         d = d.select(F.sha2("line", 256).alias("digest"), *[F.col("doc")[c].alias(c) for c in fields])
         return d.dropDuplicates(["digest"]).drop("digest")
@@ -280,12 +280,3 @@ def applicant_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_profile_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_profile_lines(read_feed(spark, tables_dir, "profile_csv_lines"))
-
-
-def stream_feed_batch(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """A stream feed's cleaning rules applied once to the whole table (batch counterpart of the stream)."""
-    from dossier.sources.lines import STREAM_FEEDS
-
-    table = STREAM_FEEDS.get(feed, "tz_stream_feed")
-    return C.clean_rows(feed, C.CLEANERS[feed](read_feed(spark, tables_dir, table)))
-

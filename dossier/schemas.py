@@ -138,7 +138,7 @@ def tz_integers(kind: str) -> str:
 # ---------------------------------------------------------------- BR
 # Nested dialect: every capitalised level may be an object or JSON text, so
 # the envelope reads them as text and each level is parsed on its own.
-BR_ENVELOPE = ddl(strings(["realName", "code", "swift_number", "RiskStrategy", "ApplyLoanStr", "idCard", "mobile", "Rule", "Flag"]))
+BR_ENVELOPE = ["realName", "code", "swift_number", "RiskStrategy", "ApplyLoanStr", "idCard", "mobile", "Rule", "Flag"]
 BR_WINDOWS = ["d7", "d15", "m1", "m3", "m6", "m12", "fst", "lst"]
 BR_SIDES = ["id", "cell"]
 

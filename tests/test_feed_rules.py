@@ -5,11 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from dossier.functions.json import is_json_object
+from dossier.functions.json import is_json_object, text_map
 from dossier.operators.cleaning import clean_tz_features, clean_tz_identity
 from dossier.operators.profile import join_profile, profile_over_views
 from dossier.operators.reports import ja_reports, tz_reports
-from dossier.operators.tables import ja_window_stats, text_map, tz_credit_slices, tz_sections
+from dossier.operators.tables import ja_window_stats, tz_credit_slices, tz_sections
 from dossier.plans import snapshot
 from dossier.plans.profile_jobs import run_profile
 from dossier.sources.csv import read_stripped_profile
@@ -20,11 +20,11 @@ from dossier.sources.lines import read_feed
     ('{"a": 1}', True), (' {"a": 1}\r', True), ('{"a": 1}{"a": 2}', False), ('{"a": 1}, {"a": 2}', False),
     ('{"a": 1} junk}', False), ('{"a": NaN}', False), ('[{"a": 1}]', False), ("5", False), ('{"a": 1', False)])
 def test_a_line_is_exactly_one_object(spark, text, good):
-    assert spark.createDataFrame([(text,)], "t STRING").select(is_json_object(F.col("t"))).first()[0] is good
+    assert spark.createDataFrame([(text,)], "t STRING").select(is_json_object("t")).first()[0] is good
 
 
 def test_repeated_key_keeps_its_last_value(spark):
-    row = spark.createDataFrame([('{"a": 1, "b": 2, "a": 3}',)], "t STRING").select(F.map_entries(text_map(F.col("t")))).first()[0]
+    row = spark.createDataFrame([('{"a": 1, "b": 2, "a": 3}',)], "t STRING").select(F.map_entries(text_map("t"))).first()[0]
     assert [tuple(e) for e in row] == [("a", "3"), ("b", "2")]
 
 
