@@ -9,11 +9,14 @@ from dossier import schemas as S
 from dossier.functions.json import text_fields
 from dossier.operators import applicants as A
 from dossier.operators import cleaning as C
+from dossier.operators import history as H
 from dossier.operators import links as L
 from dossier.operators import model as M
 from dossier.operators import quality as Q
 from dossier.operators import summaries as SU
 from dossier.operators import tables as T
+from dossier.operators.identity import resolve_identities
+from dossier.operators.pseudonyms import pseudonymise
 from dossier.operators.reports import br_reports, ja_reports, object_lines, tz_reports
 from dossier.operators.sketches import heavy_hitters
 from dossier.session import checkpoint_root, scratch_dir
@@ -129,6 +132,44 @@ def profile_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_snapshot(spark, folder, lines)
 
 
+# ---------------------------------------------------------------- history
+
+def _with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    extra = A.matrix_features()
+    extra["br"].append(F.col("doc.swift_number").alias("swift_number"))
+    return A.counted(_stacked(spark, tables_dir, extra=extra))
+
+
+def decision_features_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each BR decision with the applicant's JA and TZ features as known when it landed: training rows without leaks."""
+    return H.decisions_as_of(_with_features(spark, tables_dir))
+
+
+def applicant_risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each applicant's counters, scores and decision month by month."""
+    return H.risk_timeline(_with_features(spark, tables_dir))
+
+
+def feature_drift_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's applicants have drifted from the first month's, per risk feature."""
+    return H.monthly_drift(applicant_risk_timeline(spark, tables_dir))
+
+
+def br_window_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each applicant's newest application counters by time window, telling those that shrink as it grows."""
+    br = br_reports(_feed(spark, tables_dir, "br")).select(F.lit("br").alias("feed"), "file_name", "landed_at", "line", "doc.idCard", "reason")
+    return H.window_trend(T.br_apply_metrics(A.latest_per_applicant(br)))
+
+
+def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which applicants of the new profile are new, changed, unchanged or gone against what earlier runs left."""
+    lines = read_feed(spark, tables_dir, "profile_csv_lines")
+    old = parse_profile_lines(lines, keep=["landed_at", "line"]).where("idCard IS NOT NULL")
+    columns = [c for c in S.PROFILE_COLUMNS if c != "idCard"]
+    old = old.groupBy("idCard").agg(F.max(F.struct("landed_at", "line", *columns)).alias("r")).select("idCard", "r.*")
+    return H.profile_changes(old, profile_snapshot_upsert(spark, tables_dir), columns)
+
+
 # ---------------------------------------------------------------- feed summaries
 
 def carrier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +264,26 @@ def ja_window_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "idCard", "rsl_pos", "measure", "activity", "scope", "short_window", "long_window", "short_value", "long_value")
 
 
+def applicant_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person of every report, by identity number or else by mobile."""
+    parts = []
+    for short in BATCH_FEEDS:
+        d = object_lines(_feed(spark, tables_dir, short), text_fields(["idCard", "mobile"]))
+        parts.append(d.select(F.lit(short).alias("feed"), "file_name", "doc.idCard", "doc.mobile"))
+    return resolve_identities(parts[0].unionByName(parts[1]).unionByName(parts[2])).select("feed", "file_name", "idCard", "mobile", "person_id", "method")
+
+
+def pseudonymised_reports(spark: SparkSession, tables_dir: str, secret: str = "pepper") -> DataFrame:
+    """The three feeds to share: written to a folder of their own without names, identity numbers and phones.
+
+    Whoever knows the secret can test guesses, so give one of your own; the default is for trying out.
+    """
+    parts = [object_lines(_feed(spark, tables_dir, short), "`_`: STRING").select(F.lit(short).alias("feed"), "landed_at", "line") for short in BATCH_FEEDS]
+    folder = scratch_dir(spark, "pseudonymised")
+    pseudonymise(parts[0].unionByName(parts[1]).unionByName(parts[2]), secret).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---------------------------------------------------------------- phone graph
 
 def _link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,11 +43,12 @@ LOSSLESS_READ = {
 }
 
 
-def parse_profile_lines(lines: DataFrame, ddl: str = PROFILE_DDL, options: dict | None = None) -> DataFrame:
-    """Ten named columns from non-blank CSV lines; short lines are padded with nulls, extra fields dropped."""
+def parse_profile_lines(lines: DataFrame, ddl: str = PROFILE_DDL, options: dict | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Ten named columns from non-blank CSV lines, beside the kept ones; short lines are padded with nulls, extra fields dropped."""
     opts = PROFILE_LINE_OPTIONS if options is None else options
     cols = [c.split()[0] for c in ddl.split(",")]
-    return lines.where(~is_blank(F.col("line"))).select(F.from_csv(F.col("line"), ddl, opts).alias("r")).select(*[F.col(f"r.{c}") for c in cols])
+    return lines.where(~is_blank(F.col("line"))).select(*(keep or []), F.from_csv(F.col("line"), ddl, opts).alias("r")).select(
+        *(keep or []), *[F.col(f"r.{c}") for c in cols])
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
