@@ -25,6 +25,9 @@ from dossier.session import checkpointed
 PIECES = "doc_id LONG, piece INT, start LONG, length LONG, ids_crc32 LONG"
 #: Words whose tokens a worker remembers; those not met again while as many new ones come are forgotten.
 REMEMBERED_WORDS = 400_000
+#: Marks that a word is often followed by; its tokens are put together from theirs.
+MARKS = b",."
+MARK_BYTES = [MARKS[i : i + 1] for i in range(len(MARKS))]
 #: Pieces ranked together in one window partition.
 RANKED_TOGETHER = 20_000
 
@@ -32,35 +35,52 @@ RANKED_TOGETHER = 20_000
 class WordTokens:
     """Token ids of a text as little-endian 32-bit bytes, word by word.
 
-    The tokenizer must never join characters across white space; then a
-    text's tokens are those of its words, and frequent words cost a lookup.
+    The tokenizer must read A to Z as a to z and never join characters across
+    white space, or a letter and the mark after it. Then a text's tokens are
+    those of its words and marks, and only spellings not met before are encoded.
     """
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only wait
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(tokenizer).encode_batch
+        self.encode = Tokenizer.from_file(tokenizer).encode
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
+        words = text.lower().split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.earlier = {}, self.known
+        missing = set(words).difference(self.known)
+        marked = {w: w[:-1] for w in missing if w[-1] in MARKS and w[:-1].isalpha()}
+        missing.difference_update(marked)
+        missing.update(MARK_BYTES, marked.values())
         new = []
-        for word in set(words).difference(self.known):
+        for word in missing.difference(self.known):
             if word in self.earlier:
                 self.known[word] = self.earlier[word]
             else:
                 new.append(word)
         for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, tokens in zip(part, self.encode([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(tokens.ids, "<u4").tobytes()
+            self._encode(new[i : i + 10_000])
+        for word, plain in marked.items():
+            self.known[word] = self.known[plain] + self.known[word[-1:]]
         return b"".join(map(self.known.__getitem__, words))
 
 
+    def _encode(self, words: list[bytes]) -> None:
+        """Encode many words as one text, which costs less than one by one, and tell their tokens apart by where they begin."""
+        texts = [w.decode() for w in words]
+        found = self.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+        bounds = np.concatenate(([0], np.searchsorted(begins, ends))).tolist()
+        tokens = np.array(found.ids, "<u4").tobytes()
+        for word, begin, end in zip(words, bounds, bounds[1:], strict=False):
+            self.known[word] = tokens[4 * begin : 4 * end]
+
+
 _TOKENIZERS: dict[str, WordTokens] = {}
 
 
