@@ -25,6 +25,8 @@ from dossier.session import checkpointed
 SAMPLE = 8_192
 #: Share of a query's neighbours that the parts searched for it should hold, by the classifier's estimate.
 COVERAGE = 0.93
+#: Parts that the space is cut into. Vectors in clear clusters gain from more of them.
+PARTS = 16
 #: Distinct vectors compared together in one task.
 BLOCK = 20_000
 GRAPH_NEIGHBOURS = 12
@@ -117,6 +119,7 @@ def _searched(chances: np.ndarray, coverage: float) -> list[np.ndarray]:
 
 
 def _rank(k: int):
+    """One row for each query: the vectors nearest to it in this part, with their ids and scores."""
     def rank(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(rows):
@@ -129,13 +132,23 @@ def _rank(k: int):
                     near = np.flatnonzero(own >= floor - 1e-12 * abs(floor))
                     exact = (vectors[near] * wanted[at + i]).sum(axis=1)  # the same sum wherever a vector stands
                     best = np.lexsort((lowest[near], -exact))[: k + 1]
-                    found += [(query_ids[at + i], ids[near[j]], exact[j]) for j in best]
-        return pd.DataFrame(found, columns=["query_id", "ids", "score"])
+                    each = sorted((-float(exact[j]), int(vec_id)) for j in best for vec_id in ids[near[j]] if vec_id != query_ids[at + i])[:k]
+                    found.append((query_ids[at + i], [-score for score, _ in each], [vec_id for _, vec_id in each]))
+        return pd.DataFrame(found, columns=["query_id", "scores", "ids"])
 
     return rank
 
 
-def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, parts: int | None = None, sample: int = SAMPLE, coverage: float = COVERAGE) -> DataFrame:
+def _fitted(drawn: DataFrame, parts: int, size: int) -> Router:
+    """The router of a bounded sample (vector), fitted in one task so that the driver only gets its weights."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = np.concatenate([np.zeros((0, size)), *[_matrix(b["vector"]) for b in batches if len(b)]])
+        yield pa.RecordBatch.from_arrays([pa.array(list(fit_router(vectors, parts).weights), pa.list_(pa.float64()))], ["weights"])
+
+    return Router(np.array([r["weights"] for r in drawn.coalesce(1).mapInArrow(fit, "weights ARRAY<DOUBLE>").collect()]))
+
+
+def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, parts: int = PARTS, sample: int = SAMPLE, coverage: float = COVERAGE) -> DataFrame:
     """The k rows (vec_id, embedding) with the largest inner product for each query.
 
     Returns query_id, rank (from 1), vec_id and score in double precision, ties
@@ -157,10 +170,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, parts: int | None
     distinct = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).groupBy("vector").agg(
         F.array_sort(F.collect_list("vec_id")).alias("ids"))
     distinct = checkpointed(distinct)
-    n = distinct.count()
-    parts = parts or 1 << int(np.clip(np.log2(max(n, 1) / 1_000), 3, 8))
-    drawn = distinct.orderBy(F.xxhash64(F.col("ids")[0])).limit(sample).select("vector").toPandas()["vector"]
-    router = fit_router(np.stack(drawn) if len(drawn) else np.zeros((0, size)), parts)
+    router = _fitted(distinct.orderBy(F.xxhash64(F.col("ids")[0])).limit(sample).select("vector"), parts, size)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +192,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, parts: int | None
     routed = routed.select("query_id", "vector", F.explode("parts").alias("part")).where(F.col("part").isin(*blocks)).select(
         "query_id", "vector", "part", F.explode(F.sequence(F.lit(0), (in_part[F.col("part")] - 1).cast("int"))).alias("block"))
     found = routed.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInPandas(
-        _rank(k), "query_id LONG, ids ARRAY<LONG>, score DOUBLE")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("query_id != vec_id").withColumn(
-        "rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        _rank(k), "query_id LONG, scores ARRAY<DOUBLE>, ids ARRAY<LONG>")
+    # A row for each query and part; a query's rows are merged where they meet, and only its k nearest are written out.
+    found = found.select("query_id", F.transform("scores", lambda x: -x).alias("far"), F.col("ids").alias("vec_id"))
+    merged = found.groupBy("query_id").agg(F.flatten(F.collect_list(F.arrays_zip("far", "vec_id"))).alias("near"))
+    best = merged.select("query_id", F.posexplode(F.slice(F.array_sort("near"), 1, k)).alias("rank", "near"))
+    return best.select("query_id", (F.col("rank") + 1).alias("rank"), "near.vec_id", (-F.col("near.far")).alias("score"))

@@ -44,6 +44,16 @@ RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:bigint,end:bigint>>"
+#: Matches handled together. Lists grow by copying, so those of a long text are built in parts and joined once.
+TOGETHER = 256
+
+
+def _in_parts(items: Column) -> Column:
+    def parts(items: Column) -> Column:
+        starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(TOGETHER))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.slice(items, at, TOGETHER))
+
+    return F.get(F.transform(F.array(items), parts), 0)  # bound to a lambda's argument, the items are found once
 
 
 def find_spans(text: Column, rule: Rule) -> Column:
@@ -54,15 +64,25 @@ def find_spans(text: Column, rule: Rule) -> Column:
                    lambda value, gap: F.struct(F.char_length(value).alias("value"), F.char_length(gap).alias("gap"))),
         lambda match, x: F.struct(F.char_length(match).cast("long").alias("size"), x["value"].alias("value"), x["gap"].cast("long").alias("gap")))
     found = F.filter(found, lambda x: x["size"].isNotNull())  # the text after the last match has no match
+
+    def spans_from(part: Column, at: Column) -> Column:
+        return F.aggregate(
+            part,
+            F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda done, x: F.struct(
+                (done["at"] + x["gap"] + x["size"]).alias("at"),
+                F.when(x["value"] >= rule.least, F.concat(done["spans"], F.array(F.struct(
+                    (done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["size"]).alias("end")))))
+                .otherwise(done["spans"]).alias("spans")),
+            lambda done: done["spans"])
+
     spans = F.aggregate(
-        found,
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + x["size"]).alias("at"),
-            F.when(x["value"] >= rule.least, F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["size"]).alias("end")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+        _in_parts(found),
+        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts")),
+        lambda done, part: F.struct(
+            F.aggregate(part, done["at"], lambda at, x: at + x["gap"] + x["size"]).alias("at"),
+            F.concat(done["parts"], F.array(spans_from(part, done["at"]))).alias("parts")),
+        lambda done: F.flatten(done["parts"]))
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -109,12 +129,27 @@ def findings(held: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span, overlapping ones together, replaced by the mask."""
+    def cut(whole: Column, begin: Column, end: Column) -> Column:
+        return F.substring(whole, (begin + 1).cast("int"), (end - begin).cast("int"))
+
+    def last_end(part: Column, at: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(part, lambda s: s["end"])))
+
+    def masked_part(part: Column, begin: Column) -> Column:
+        """The text from ``begin`` to the part's last end; offsets are taken within it, so that a long text is not walked for each span."""
+        own = F.struct(cut(text, begin, last_end(part, begin)).alias("text"))
+        return F.get(F.transform(F.array(own), lambda own: F.aggregate(
+            part,
+            F.struct(F.lit("").alias("out"), begin.alias("at")),
+            lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
+                F.when(s["start"] < done["at"], done["out"]).otherwise(
+                    F.concat(done["out"], cut(own["text"], done["at"] - begin, s["start"] - begin), F.lit(mask))).alias("out"),
+                s["end"].alias("at"))),
+            lambda done: done["out"])), 0)
+
     rest = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
-            F.when(s["start"] < done["at"], done["out"]).otherwise(F.concat(
-                done["out"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mask))).alias("out"),
-            s["end"].alias("at"))),
-        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
+        _in_parts(spans),
+        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda done, part: F.struct(last_end(part, done["at"]).alias("at"), F.concat(done["parts"], F.array(masked_part(part, done["at"]))).alias("parts")),
+        lambda done: F.concat(F.array_join(done["parts"], ""), cut(text, done["at"], F.char_length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)

@@ -33,7 +33,7 @@ SYMBOLS = 28
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
 #: What may be taken off a word's edge: all marks but those that mostly stand for letters, all marks, and those that never stand for one.
 EDGE_MARKS = ("".join(c for c in EDGES if c not in "$@"), EDGES, "".join(c for c in EDGES if c not in LOOKALIKES))
-ODD = re.compile(r"[^\W\d_](.*[\d\W_])|[\d\W_].*[^\W\d_]|(.)\2\2", re.DOTALL)
+LETTER, OTHER, TRIPLE = re.compile(r"[^\W\d_]"), re.compile(r"[\W\d_]"), re.compile(r"(.)\1\1", re.DOTALL)
 #: A word of look-alikes alone.
 ALL_MARKS = re.compile(r"[@$!|+]{3,}")
 #: Four or more single characters between spaces or dots.
@@ -72,25 +72,36 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
 
 
+def looks_odd(word: str) -> bool:
+    """Whether a word mixes letters with other characters or repeats one three times."""
+    return bool(LETTER.search(word) and OTHER.search(word) or TRIPLE.search(word))
+
+
 def decode(word: str, letters: np.ndarray) -> str:
     """The likeliest plain word behind a lower-case one, by Viterbi over its character lattice."""
     symbol = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
-    best = {(0, 0, ""): (0.0, "")}  # by the last two symbols and the last character kept
+    # By the last two symbols and the last character kept: the chance, and the letters kept, each with those before it.
+    best: dict[tuple, tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
     for char in word:
         choices = [(char, 0.0)] if char.isalpha() else [(c, SWAPPED) for c in LOOKALIKES.get(char, "")]
-        after: dict[tuple, tuple[float, str]] = {}
-        for (x, y, last), (chance, text) in best.items():
-            options = [] if char.isalpha() else [((x, y, last), chance + (STRAY if choices else MARK), text)]
+        after: dict[tuple, tuple[float, tuple | None]] = {}
+        for (x, y, last), (chance, kept) in best.items():
+            options = [] if char.isalpha() else [((x, y, last), chance + (STRAY if choices else MARK), kept)]
             for c, cost in choices:
                 if c == last:
-                    options.append(((x, y, last), chance + REPEATED + cost, text))
+                    options.append(((x, y, last), chance + REPEATED + cost, kept))
                 s = symbol(c)
-                options.append(((y, s, c), chance + cost + float(letters[x, y, s]), text + c))
+                options.append(((y, s, c), chance + cost + float(letters[x, y, s]), (kept, c)))
             for state, value, reached in options:
                 if state not in after or value > after[state][0]:
                     after[state] = (value, reached)
         best = after
-    return max((chance + float(letters[x, y, 0]), text) for (x, y, _), (chance, text) in best.items())[1]
+    kept = max(((chance + float(letters[x, y, 0]), kept) for (x, y, _), (chance, kept) in best.items()), key=lambda way: way[0])[1]
+    plain = []
+    while kept:
+        kept, char = kept
+        plain.append(char)
+    return "".join(reversed(plain))
 
 
 def readings(word: str, letters: np.ndarray) -> list[str]:
@@ -101,9 +112,9 @@ def readings(word: str, letters: np.ndarray) -> list[str]:
     """
     inner = word.strip(EDGE_MARKS[2])
     if inner.strip(EDGES) == inner:
-        return [decode(inner, letters) if ODD.search(inner) else inner]
+        return [decode(inner, letters) if looks_odd(inner) else inner]
     cut = dict.fromkeys(word.lstrip(a).rstrip(b) for a in EDGE_MARKS for b in EDGE_MARKS)
-    return list(dict.fromkeys(decode(w, letters) if ODD.search(w) or ALL_MARKS.fullmatch(w) else w for w in cut))
+    return list(dict.fromkeys(decode(w, letters) if looks_odd(w) or ALL_MARKS.fullmatch(w) else w for w in cut))
 
 
 def restore(text: str, letters: np.ndarray) -> str:
