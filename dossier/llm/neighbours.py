@@ -24,7 +24,7 @@ from dossier.session import checkpointed
 #: Vectors that the graph and the classifier are made from, at most.
 SAMPLE = 8_192
 #: Share of a query's neighbours that the parts searched for it should hold, by the classifier's estimate.
-COVERAGE = 0.93
+COVERAGE = 0.95
 #: Parts that the space is cut into. Vectors in clear clusters gain from more of them.
 PARTS = 16
 #: Distinct vectors compared together in one task.
