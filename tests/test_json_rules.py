@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from dossier.functions.json import is_json_object, level, text_map
 from dossier.operators import tables
