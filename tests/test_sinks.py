@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from dossier.plans.snapshot import upsert_snapshot
+from dossier.plans.snapshot import current_snapshot, upsert_snapshot
 from dossier.schemas import PROFILE_DDL
 from dossier.sources.csv import count_files, export_csv, parse_profile_lines, read_lossless, write_lossless
 from dossier.sources.lines import LINE_DDL
@@ -78,6 +78,29 @@ def test_snapshot_order_free_and_idempotent(spark, tmp_path):
     assert row_003.tot_mons_str == "1"
 
 
+def test_snapshot_rewrites_only_buckets_with_newer_reports(spark, tmp_path):
+    def files():
+        return {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*.parquet")}
+
+    whole = {"ja": _lines(spark, JA, 1), "tz": _lines(spark, TZ, 2), "br": _lines(spark, BR, 3)}
+    upsert_snapshot(spark, str(tmp_path), whole, buckets=64)
+    first = files()
+    upsert_snapshot(spark, str(tmp_path), whole)  # nothing new
+    assert files() == first
+    one = {"ja": _lines(spark, [], 1), "tz": _lines(spark, [], 1), "br": _lines(spark, [BR[2]], 9)}
+    after = upsert_snapshot(spark, str(tmp_path), one)
+    added = {f.split("/bucket=")[1].split("/")[0] for f in files() - first if "/bucket=" in f}
+    assert first < files() and len(added) == 1  # of the three applicants' buckets
+    assert sorted((r.idCard, r.updated_at.day) for r in after.collect()) == [("001", 3), ("002", 3), ("003", 9)]
+    assert_same_bag(current_snapshot(spark, str(tmp_path)).collect(), after.collect())
+
+
+def test_snapshot_without_reports_is_empty(spark, tmp_path):
+    nothing = {feed: _lines(spark, [], 1) for feed in ("ja", "tz", "br")}
+    assert upsert_snapshot(spark, str(tmp_path), nothing).count() == 0
+    assert current_snapshot(spark, str(tmp_path)) is None
+
+
 def test_stream_restart_reads_new_files_once(spark, tmp_path):
     src, out, q, ck = (str(tmp_path / n) for n in ("src", "out", "q", "ck"))
     os.makedirs(f"{src}/day1")
