@@ -147,6 +147,19 @@ def test_source_mix_holds_all_sources_to_the_end(spark, tmp_path):
         assert len(seen) == 11 and abs(seen.pop("large") - 667) < 40 and all(abs(n - 133) < 25 for n in seen.values())
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    """A third of the text is from one source, a third from null, the rest from 7,000 sources of one or two documents."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN 'large' WHEN 1 THEN NULL ELSE CONCAT('s', id % 7000) END AS source", "'0123456789' AS text")
+    shares = mixing.shares_by_size(docs)
+    assert shares == {"large": 333, None: 333, mixing.OTHERS: 333}
+    mixed = mixing.mix_sources(docs, shares, block_chars=100).orderBy("mix_slot", "mix_place").collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(30_000))
+    seen = Counter()
+    for i, r in enumerate(mixed, 1):
+        seen[r["source"] if r["source"] in ("large", None) else "others"] += 1
+        assert all(abs(seen[k] - i / 3) < 20 for k in ("large", None, "others"))  # two blocks of ten documents
+
+
 def test_secrets_are_scanned_once(spark):
     """The credentials are made up for the test."""
     docs = spark.createDataFrame([
