@@ -670,3 +670,45 @@ def feature_matrix(folder):
                     _dec(last_match(ci.get("platform_Infos"), "m6", "verif_count")),
                     *[_dec(v) for v in vals], text(label)))
     return out
+
+
+def score_bands(folder):
+    bands = defaultdict(list)
+    for row in tz_header(folder):
+        id_card, score_l, score_s = row[3], row[8], row[9]
+        bands[None if score_l is None else score_l // 50 * 50].append((id_card, score_s))
+    out = []
+    for band, rows in bands.items():
+        short = [s for _, s in rows if s is not None]
+        out.append((band, len(rows), len({i for i, _ in rows if i is not None}), sum(short) / len(short) if short else None))
+    return out
+
+
+def decision_summary(folder):
+    groups, whole = defaultdict(list), Counter()
+    for row in br_decisions(folder):
+        product, strategy, decision = row[4], row[5], row[9]
+        groups[product, strategy, decision].append(row[0])
+        whole[product, strategy] += 1
+    return [(*key, len(ids), len(set(ids) - {None}), len(ids) / whole[key[:2]]) for key, ids in groups.items()]
+
+
+def rule_hit_rates(folder):
+    reports = sum(1 for _ in objects(folder, "br_feed"))
+    ids, names = defaultdict(list), defaultdict(Counter)
+    for id_card, _, rule, name, _ in br_rule_hits(folder):
+        ids[rule].append(id_card)
+        if name is not None:
+            names[rule][name] += 1
+    commonest = lambda c: min(c, key=lambda name: (-c[name], name), default=None)
+    return [(rule, commonest(names[rule]), len(own), len(set(own) - {None}), len(own) / reports) for rule, own in ids.items()]
+
+
+def feed_coverage(folder):
+    seen = defaultdict(lambda: (Counter(), []))
+    for feed, row, doc in usable(folder):
+        if doc.get("idCard") is not None:
+            counts, landed = seen[text(doc["idCard"])]
+            counts[feed] += 1
+            landed.append(row["landed_at"])
+    return [(i, c["ja"], c["tz"], c["br"], len(c) == 3, min(at), max(at)) for i, (c, at) in seen.items()]

@@ -47,3 +47,19 @@ def test_feature_matrix(spark, folder):
 
 def test_score_vs_decision(spark, folder):
     assert_same_bag(batch_jobs.tz_score_vs_decision(spark, folder).collect(), brute.score_vs_decision(folder))
+
+
+def test_tz_score_bands(spark, folder):
+    assert_same_bag(batch_jobs.tz_score_bands(spark, folder).collect(), brute.score_bands(folder))
+
+
+def test_br_decision_summary(spark, folder):
+    assert_same_bag(batch_jobs.br_decision_summary(spark, folder).collect(), brute.decision_summary(folder))
+
+
+def test_br_rule_hit_rates(spark, folder):
+    assert_same_bag(batch_jobs.br_rule_hit_rates(spark, folder).collect(), brute.rule_hit_rates(folder))
+
+
+def test_feed_coverage(spark, folder):
+    assert_same_bag(batch_jobs.feed_coverage(spark, folder).collect(), brute.feed_coverage(folder))
