@@ -1,8 +1,8 @@
 """Reports with names, identity numbers and phones replaced by stable pseudonyms.
 
 A report's shape is not known beforehand: what the providers add tomorrow must
-pass through too. So each line is read and written again as JSON, in Arrow
-batches. The secret reaches the tasks in a broadcast variable and so stays out of
+pass through too. So each line is read and written again as JSON, one at a time,
+and sent on in small Arrow batches. The secret reaches the tasks in a broadcast variable and so stays out of
 plans and logs.
 """
 
@@ -21,6 +21,8 @@ PERSONAL = {"realName", "name", "idCard", "idcard", "mobile", "phone_number"}
 REMOVED = {"token"}
 #: Levels that a report may be deep: what Spark's own JSON reader takes, several calls each.
 CALLS = 10_000
+#: Reports that are sent on together. A parsed report takes many times the memory of its line, so only one is held.
+SENT_TOGETHER = 100
 
 
 class Number(str):
@@ -50,6 +52,20 @@ def rewritten(value: object, secret: str) -> str:
     return json.dumps(value, ensure_ascii=isinstance(value, str) and any("\ud800" <= c <= "\udfff" for c in value))
 
 
+def shared(line: str, secret: str) -> tuple[str | None, str]:
+    """The pseudonym of a report's own idCard, and the report as it may be shared."""
+    report = json.loads(line, parse_int=Number, parse_float=Number, strict=False)
+    return pseudonym(report.get("idCard"), secret), rewritten(report, secret)
+
+
+def shared_batches(batches: Iterator[pa.RecordBatch], secret: str) -> Iterator[pa.RecordBatch]:
+    """feed, landed_at, person, report for batches of feed, landed_at, line."""
+    for part in (whole.slice(at, SENT_TOGETHER) for whole in batches for at in range(0, len(whole), SENT_TOGETHER)):
+        persons, texts = zip(*(shared(line.as_py(), secret) for line in part["line"]), strict=True)
+        yield pa.RecordBatch.from_arrays([part["feed"], part["landed_at"], pa.array(persons, pa.string()), pa.array(texts, pa.string())],
+                                         ["feed", "landed_at", "person", "report"])
+
+
 def pseudonymise(reports: DataFrame, secret: str) -> DataFrame:
     """feed, landed_at, person, report for reports (feed, landed_at, line), each line one JSON object.
 
@@ -60,12 +76,8 @@ def pseudonymise(reports: DataFrame, secret: str) -> DataFrame:
     held = reports.sparkSession.sparkContext.broadcast(secret)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        secret = held.value
         sys.setrecursionlimit(max(CALLS, sys.getrecursionlimit()))
-        for batch in batches:
-            docs = [json.loads(line.as_py(), parse_int=Number, parse_float=Number, strict=False) for line in batch["line"]]
-            yield pa.RecordBatch.from_arrays([batch["feed"], batch["landed_at"], pa.array([pseudonym(d.get("idCard"), secret) for d in docs], pa.string()),
-                                              pa.array([rewritten(d, secret) for d in docs], pa.string())], ["feed", "landed_at", "person", "report"])
+        yield from shared_batches(batches, held.value)
 
     landed = reports.schema["landed_at"].dataType.simpleString()
     return reports.select("feed", "landed_at", "line").mapInArrow(rewrite, f"feed STRING, landed_at {landed}, person STRING, report STRING")

@@ -4,14 +4,16 @@ import hashlib
 import json
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dossier.operators import history
 from dossier.operators.identity import resolve_identities
-from dossier.operators.pseudonyms import pseudonymise
+from dossier.operators.pseudonyms import pseudonymise, shared_batches
 from dossier.plans import batch_jobs as jobs
 
 from . import brute as B
@@ -186,6 +188,17 @@ def test_unknown_shapes_keep_all_else(spark):
     assert "s3cret" not in found._jdf.queryExecution().toString()
 
 
+def test_reports_are_held_one_at_a_time():
+    """Made-up reports of 4,000 characters: the memory taken is a small part of the batch, however many come at once."""
+    line = json.dumps({"idCard": "1", "items": [{"n": i} for i in range(400)]})
+    batch = pa.RecordBatch.from_pydict({"feed": ["tz"] * 800, "landed_at": [None] * 800, "line": [line] * 800})
+    tracemalloc.start()
+    n = sum(len(b) for b in shared_batches(iter([batch]), "s3cret-salt"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 800 and most < batch.nbytes / 2
+
+
 def test_profile_changes(spark):
     old = spark.createDataFrame([("1", " a ", ""), ("2", "a", "b"), ("3", "A", "b"), ("4", "", None), (None, "x", "y")], "idCard STRING, x STRING, y STRING")
     new = spark.createDataFrame([("1", "a", None), ("2", None, "c"), ("3", "a", "b"), ("5", "", None)], "idCard STRING, x STRING, y STRING")
