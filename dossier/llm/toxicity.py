@@ -40,6 +40,8 @@ ALL_MARKS = re.compile(r"[@$!|+]{3,}")
 SPACED = re.compile(r"(?<!\S)(?:[^\s.][ .]){3,}[^\s.](?!\S)")
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Bytes whose trigrams are counted at a time; only the working arrays depend on it, not the result.
+COUNTED = 1 << 20
 PREFIXES = (4, 5, 6, 7)
 INPUTS = "toxicity_inputs"
 
@@ -50,17 +52,25 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
-def letter_trigrams(docs: DataFrame) -> np.ndarray:
-    """log-probability of each symbol after the two before it, from all texts."""
+def count_trigrams(data: np.ndarray) -> np.ndarray:
+    """How often each three symbols follow one another in the bytes of texts."""
     symbol = np.full(256, 27, np.int32)
     symbol[:128] = 0
     symbol[65:91] = symbol[97:123] = np.arange(1, 27)
+    counts = np.zeros(SYMBOLS**3, np.int64)
+    for at in range(0, len(data), COUNTED):
+        own = symbol[data[at : at + COUNTED + 2]]  # two more, which end the last trigrams
+        counts += np.bincount((own[:-2] * SYMBOLS + own[1:-1]) * SYMBOLS + own[2:], minlength=SYMBOLS**3)
+    return counts
+
+
+def letter_trigrams(docs: DataFrame) -> np.ndarray:
+    """log-probability of each symbol after the two before it, from all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            own = symbol[text_bytes(batch["text"])[0]]
-            counts += np.bincount((own[:-2] * SYMBOLS + own[1:-1]) * SYMBOLS + own[2:], minlength=SYMBOLS**3)
+            counts += count_trigrams(text_bytes(batch["text"])[0])
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["trigram", "n"])
 
     counts = np.zeros(SYMBOLS**3)

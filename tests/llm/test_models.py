@@ -1,6 +1,7 @@
 """Learnt operators on held-out rows, and the chat format's exact round trip."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 
@@ -46,6 +47,18 @@ def test_toxicity(spark):
     assert not any(r["is_toxic"] for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_trigrams_are_counted_in_little_memory():
+    """Thirty million made-up letters take less working memory than two copies of them."""
+    data = np.frombuffer(b"abc " * 7_500_000, np.uint8)
+    tracemalloc.start()
+    counts = toxicity.count_trigrams(data).reshape([toxicity.SYMBOLS] * 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == len(data) - 2 and counts[1, 2, 3] == counts[2, 3, 0] == 7_500_000
+    assert counts[3, 0, 1] == counts[0, 1, 2] == 7_499_999
+    assert most < 2 * len(data)
+
+
 def test_toxicity_without_usable_labels_keeps_every_text(spark):
     """Made-up texts; the labels are missing, null, of other documents, of one kind only, or too few to learn a word from."""
     docs = spark.createDataFrame([(i, "some plain words" + " more" * i) for i in range(20)], "doc_id LONG, text STRING")
