@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and returns what it keeps. All but the
-last return the columns of ``documents``. ``run`` writes every stage's result as
+last return the columns of ``documents``; the mix adds each document's place in it,
+which packing follows. ``run`` writes every stage's result as
 Parquet and reads it again for the next one, so a lost executor costs one stage.
 """
 
@@ -42,15 +43,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, in an order that holds every source in proportion to its text at any point."""
-    return mixing.mix_sources(docs, mixing.shares_by_size(docs)).orderBy("mix_slot", "mix_place").select(*docs.columns)
+    """All documents, in an order that holds every source in proportion to its text at any point: mix_slot, then mix_place."""
+    return mixing.mix_sources(docs, mixing.shares_by_size(docs)).orderBy("mix_slot", "mix_place").select(*docs.columns, "mix_slot", "mix_place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document piece in sequences of 4096 tokens, which follow the order of the mix."""
-    sizes = docs.select("doc_id", "source", F.char_length("text").alias("size"))
-    mixed = mixing.mix_sources(sizes, mixing.shares_by_size(sizes, F.col("size")), size=F.col("size"))
-    stretches = mixed.select("doc_id", F.floor(F.col("mix_slot") / PACKED_SLOTS).alias("stretch"))
+    """The place of every piece of the mixed documents in sequences of 4096 tokens, which follow their mix_slot."""
+    stretches = docs.select("doc_id", F.floor(F.col("mix_slot") / PACKED_SLOTS).alias("stretch"))
     return packing.pack_documents(docs, word_tokenizer(), stretches=stretches)
 
 

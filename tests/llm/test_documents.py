@@ -96,7 +96,7 @@ def test_packed_sequences_follow_the_mix(spark, monkeypatch):
     """One source has long documents, the other short ones; every tenth of the sequences holds both by their share."""
     monkeypatch.setattr(corpus_pipeline, "PACKED_SLOTS", 4)
     docs = spark.range(4_400).selectExpr("id AS doc_id", "IF(id < 400, 'long', 'short') AS source", "REPEAT('word ', IF(id < 400, 3000, 300)) AS text")
-    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    rows = corpus_pipeline.pack(spark, corpus_pipeline.mix(spark, docs, ""), "").collect()
     assert sorted((r["doc_id"], r["piece"]) for r in rows) == [(i, 0) for i in range(4_400)]
     n = 1 + max(r["sequence_id"] for r in rows)
     filled, tokens = Counter(), Counter()
@@ -109,7 +109,14 @@ def test_packed_sequences_follow_the_mix(spark, monkeypatch):
     slots = {r["doc_id"]: r["mix_slot"] // 4 for r in mixing.mix_sources(docs, mixing.shares_by_size(docs)).collect()}
     order = [slots[r["doc_id"]] for r in sorted(rows, key=lambda r: r["sequence_id"])]
     assert order == sorted(order) and len(set(order)) > 10
-    assert corpus_pipeline.pack(spark, docs.limit(0), "").count() == 0
+    assert corpus_pipeline.pack(spark, corpus_pipeline.mix(spark, docs.limit(0), ""), "").count() == 0
+
+
+def test_packing_takes_the_slots_that_the_mix_gave(spark):
+    """Slots handed on in descending order of doc_id turn the sequences round."""
+    docs = spark.range(6).selectExpr("id AS doc_id", "'one' AS source", "REPEAT('word ', 3000) AS text", "(5 - id) * 50 AS mix_slot", "0L AS mix_place")
+    rows = corpus_pipeline.pack(spark, docs, "").orderBy("sequence_id").collect()
+    assert [r["doc_id"] for r in rows] == [5, 4, 3, 2, 1, 0]
 
 
 def test_plan_fills_gaps_exactly():
@@ -205,5 +212,3 @@ def test_language_model(docs, texts):
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(n[w] > 0 for w in own))
         assert math.isclose(r["base_score"], sum(math.log10((n[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own), rel_tol=1e-9)
         assert r["score"] <= 0
-
-
