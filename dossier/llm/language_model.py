@@ -7,9 +7,9 @@ Statistical Machine Translation", ACL 2007). Workers hold the filter and find a
 count by probing level after level until one is absent. Probabilities of pairs are
 smoothed towards those of words, and those of words towards an unseen word.
 
-The filter and the vocabulary that pairs are counted in grow with the corpus. Only
-where the filter would outgrow what workers can hold do the rarest n-grams fall
-back to the smoothed probability.
+The filter and the vocabulary that pairs are counted in grow with the corpus. Where
+the filter would outgrow what workers can hold, the rarest n-grams stay in a table,
+and a join adds to each text's score what they tell.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.llm.words import BASE, hash_words, mix, slices
@@ -55,6 +55,16 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
     out_of_vocabulary: int
+    #: N-grams up to this level are in the table of counts, not in the filter.
+    tabled: int
+
+
+class Lacking(NamedTuple):
+    """N-grams that the filter lacks: the token each belongs to, its key, and what each tabled level would add to the score."""
+
+    places: np.ndarray
+    keys: np.ndarray
+    gains: np.ndarray
 
 
 def tokens_with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,9 +150,16 @@ def levels_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _filter(counts: DataFrame, most_bits: int) -> np.ndarray:
-    """Enter n-grams (key, n) into a filter of the size they need; parts are built where their n-grams are."""
-    level = (F.floor(F.log(LEVEL_BASE, F.col("n")) + 1e-9) + 1).cast("int")
+def _level() -> Column:
+    return (F.floor(F.log(LEVEL_BASE, F.col("n")) + 1e-9) + 1).cast("int")
+
+
+def _filter(counts: DataFrame, most_bits: int) -> tuple[np.ndarray, int]:
+    """Enter n-grams (key, n) into a filter of the size they need; parts are built where their n-grams are.
+
+    Returns the filter and the highest level that has no room in it, or 0.
+    """
+    level = _level()
     entries = {r["level"]: r["n"] for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()}
     needed = sum(level * n for level, n in entries.items()) * HASHES / np.log(2)
     bits = min(most_bits, 1 << max(20, int(np.ceil(np.log2(needed + 1)))))
@@ -167,11 +184,11 @@ def _filter(counts: DataFrame, most_bits: int) -> np.ndarray:
     whole = np.zeros(bits // 8, np.uint8)
     for row in counts.where(level > least).repartition(part).mapInArrow(build, "part INT, bits BINARY").toLocalIterator():
         whole[row["part"] * (bits // PARTS // 8) :][: bits // PARTS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return whole
+    return whole, least
 
 
 def train(docs: DataFrame, often: int = OFTEN, most_bits: int = MOST_BITS) -> tuple[Model, DataFrame]:
-    """The model of all texts, and the exact count of every token (key, n)."""
+    """The model of all texts, and the exact count (key, n) of every token and of every pair that the filter has no room for."""
     words = _stored(_counted(docs))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     top = words.where((F.col("key") == int(END)) | (F.col("n") >= often)).toPandas()  # the end is always in
@@ -179,8 +196,10 @@ def train(docs: DataFrame, often: int = OFTEN, most_bits: int = MOST_BITS) -> tu
     order = np.argsort(keys)
     known = keys[order] if len(keys) else np.array([END])
     counts = counts[order] if len(keys) else np.array([0])
-    bits = _filter(words.union(_stored(_counted(docs, known))), most_bits)
-    return Model(known, counts, bits, total["n"], total["v"], total["n"] - int(counts.sum())), words
+    pairs = _stored(_counted(docs, known))
+    bits, tabled = _filter(words.union(pairs), most_bits)
+    model = Model(known, counts, bits, total["n"], total["v"], total["n"] - int(counts.sum()), tabled)
+    return model, words.union(pairs.where(_level() <= tabled)) if tabled else words
 
 
 class Scorer:
@@ -190,27 +209,58 @@ class Scorer:
         self.model = model
         self.unseen = DISCOUNT * model.distinct / max(model.tokens, 1)
         self.rare = max(model.out_of_vocabulary / max(model.tokens, 1), self.unseen)
-        self.counts = count_of(levels_in(model.bits, model.words))
+        self.counts = count_of(np.maximum(levels_in(model.bits, model.words), level_of(np.maximum(model.counts, 1))))
+        self.tabled = count_of(np.arange(1, model.tabled + 1))
         self.alone = self._alone(self.counts)
 
     def _alone(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > 0, np.maximum(counts - DISCOUNT, 0.1) / max(self.model.tokens, 1), self.unseen)
 
-    def __call__(self, tokens: np.ndarray, starts: np.ndarray, at: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it; at: its place in the vocabulary if common."""
+    def _found(self, keys: np.ndarray) -> np.ndarray:
+        """Counts of n-grams in the filter; a level that is tabled is there by mistake."""
+        levels = levels_in(self.model.bits, keys)
+        return count_of(np.where(levels > self.model.tabled, levels, 0))
+
+    def _within(self, counts: np.ndarray) -> np.ndarray:
+        """Share that a word outside the vocabulary has of all such words."""
+        return np.minimum(self._alone(counts) / self.rare, 1.0)
+
+    def __call__(self, tokens: np.ndarray, starts: np.ndarray, at: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, Lacking]:
+        """log10 probability of each token after the one before it, as far as the filter tells; at: its place in the vocabulary if common."""
         if not self.model.tokens:
-            return np.zeros(len(tokens))
+            return np.zeros(len(tokens)), Lacking(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 0)))
         pairs, back = np.unique(pair_keys(tokens, starts, common), return_inverse=True)
-        together = count_of(levels_in(self.model.bits, pairs))[back]
+        together = self._found(pairs)[back]
         counts = np.where(common, self.counts[at], self.model.out_of_vocabulary)
         end = np.searchsorted(self.model.words, END)
         context = np.concatenate(([0.0], counts[:-1]))
         context[starts[:-1]] = self.counts[end]
         group = np.where(common, self.alone[at], self.rare)  # of the token's vocabulary word, or of any other word
-        chance = (np.minimum(together, context) + PAIR_WEIGHT * group) / (context + PAIR_WEIGHT)
+        others = np.flatnonzero(~common)
+        alone = self._found(tokens[others])
         within = np.ones(len(tokens))
-        within[~common] = np.minimum(self._alone(count_of(levels_in(self.model.bits, tokens[~common]))) / self.rare, 1.0)
-        return np.log10(np.minimum(chance * within, 1.0))
+        within[others] = self._within(alone)
+
+        def score(together: np.ndarray, context: np.ndarray, group: np.ndarray, within: np.ndarray) -> np.ndarray:
+            chance = (np.minimum(together, context) + PAIR_WEIGHT * group) / (context + PAIR_WEIGHT)
+            return np.log10(np.minimum(chance * within, 1.0))
+
+        scores = score(together, context, group, within)
+        # A pair's chance and a word's share of the other words are factors of at most 1, so each adds its own gain.
+        pair, word = (np.flatnonzero(together == 0), others[alone == 0]) if len(self.tabled) else (others[:0], others[:0])
+        by_pair = score(self.tabled, context[pair, None], group[pair, None], within[pair, None]) - scores[pair, None]
+        by_word = np.log10(self._within(self.tabled)) - np.log10(within[word, None])
+        return scores, Lacking(np.concatenate((pair, word)), np.concatenate((pairs[back[pair]], tokens[word])), np.concatenate((by_pair, by_word)))
+
+
+def _by_text(lacking: Lacking, starts: np.ndarray) -> pa.Array:
+    """For each text a list of (key, gains)."""
+    order = np.argsort(lacking.places, kind="stable")
+    gains = lacking.gains[order]
+    ends = np.arange(len(gains) + 1, dtype=np.int32) * gains.shape[1]
+    entries = pa.StructArray.from_arrays(
+        [pa.array(lacking.keys[order].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(gains.ravel()))], ["key", "gains"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(lacking.places[order], starts).astype(np.int32)), entries)
 
 
 def score_texts(docs: DataFrame, model: Model, words: DataFrame, add: float = 0.1) -> DataFrame:
@@ -220,7 +270,8 @@ def score_texts(docs: DataFrame, model: Model, words: DataFrame, add: float = 0.
     of log10((c + add) / (N + add * (V + 1))) over the tokens, with exact counts)
     and score (the model's log10 probability of the text). Words are runs without
     ASCII white space, A-Z in lower case; an end counts as a token. Null texts
-    are empty. Counts of frequent words are at hand; the others are joined.
+    are empty. Counts of frequent words are at hand; the others are joined, and so
+    are those of n-grams that the filter has no room for.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)  # MOST_BITS bounds the filter
 
@@ -234,15 +285,20 @@ def score_texts(docs: DataFrame, model: Model, words: DataFrame, add: float = 0.
             counts = np.where(common, m.counts[at], 0)
             base = np.where(common, np.log10((counts + add) / (m.tokens + add * (m.distinct + 1))), 0.0)
             others = np.concatenate(([0], np.cumsum(~common)))[starts].astype(np.int32)
+            scores, lacking = chances(tokens, starts, at, common)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.diff(starts)), pa.array(total(counts > 0)), pa.array(total(base)), pa.array(total(chances(tokens, starts, at, common))),
-                pa.ListArray.from_arrays(pa.array(others), pa.array(tokens[~common].view(np.int64)))], ["doc_id", "n_tokens", "n_common", "base", "score", "others"])
+                batch["row"], batch["doc_id"], pa.array(np.diff(starts)), pa.array(total(counts > 0)), pa.array(total(base)), pa.array(total(scores)),
+                pa.ListArray.from_arrays(pa.array(others), pa.array(tokens[~common].view(np.int64))), _by_text(lacking, starts)],
+                ["row", "doc_id", "n_tokens", "n_common", "base", "score", "others", "lacking"])
 
-    scored = _stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id LONG, n_tokens LONG, n_common LONG, base DOUBLE, score DOUBLE, others ARRAY<LONG>"))
+    scored = _stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        score, "row LONG, doc_id LONG, n_tokens LONG, n_common LONG, base DOUBLE, score DOUBLE, others ARRAY<LONG>, lacking ARRAY<STRUCT<key: LONG, gains: ARRAY<DOUBLE>>>"))
     count = F.coalesce("n", F.lit(0))
     rest = scored.select("doc_id", F.explode("others").alias("key")).join(words, "key", "left").groupBy("doc_id").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10((count + add) / (model.tokens + add * (model.distinct + 1)))).alias("rest"))
-    return scored.drop("others").join(rest, "doc_id", "left").select(
+    if model.tabled:
+        gained = scored.select("row", F.inline("lacking")).join(words.where(_level() <= model.tabled), "key").groupBy("row").agg(F.sum(F.get("gains", _level() - 1)).alias("gain"))
+        scored = scored.join(gained, "row", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0)))
+    return scored.drop("others", "lacking").join(rest, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")

@@ -212,3 +212,14 @@ def test_language_model(docs, texts):
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(n[w] > 0 for w in own))
         assert math.isclose(r["base_score"], sum(math.log10((n[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own), rel_tol=1e-9)
         assert r["score"] <= 0
+
+
+def test_n_grams_without_room_in_the_filter_still_count(spark):
+    """Made-up texts of 500 words and a rare one each. The filter holds all n-grams, or all but those seen once; it errs on one in thousands."""
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "CONCAT_WS(' ', TRANSFORM(SEQUENCE(1, 30), i -> CONCAT('w', PMOD(XXHASH64(id, i), 500))), CONCAT('rare', id)) AS text")
+    scores = []
+    for most_bits, tabled in ((1 << 30, 0), (1 << 17, 1)):
+        model, counts = language_model.train(docs.where("doc_id % 10 > 0"), most_bits=most_bits)
+        assert model.tabled == tabled
+        scores.append(np.array([r["score"] for r in language_model.score_texts(docs, model, counts).orderBy("doc_id").collect()]))
+    assert len(scores[1]) == 1_000 and np.allclose(scores[1], scores[0], rtol=0.02) and np.isclose(scores[1].sum(), scores[0].sum(), rtol=0.001)
